@@ -14,8 +14,9 @@ loosely, so each sheet's layout is discovered from its own header row:
   of ``밤, night, Night, NIGHT``.
 
 Everything is relational: the layout is an aggregation over header cells (one
-row per sheet), broadcast after a size check back onto the cells; data rows are
-the cells of the date column that parse as dates.  All sheets of all files are
+row per sheet) joined back onto the cells; adaptive execution sees its real
+size and broadcasts it when small.  Data rows are the cells of the date column
+that parse as dates.  All sheets of all files are
 parsed in one job, and no group is larger than one sheet row or header.
 """
 
@@ -100,7 +101,7 @@ def sheet_layout(cells: DataFrame) -> DataFrame:
     v = F.col("value")
     header_rows = (cells.where((F.col("row_idx") < HEADER_SEARCH_ROWS) & v.contains(HEADER_MARKER))
                    .groupBy(*SHEET).agg(F.min("row_idx").alias("header_row")))
-    header_cells = cells.join(dimension(header_rows), SHEET).where(F.col("row_idx") == F.col("header_row"))
+    header_cells = cells.join(header_rows, SHEET).where(F.col("row_idx") == F.col("header_row"))
 
     is_date_label = v.contains(DATE_COLUMN_MARKERS[0]) | v.contains(DATE_COLUMN_MARKERS[1])
     date_cols = (header_cells.groupBy(*SHEET, "header_row")
@@ -137,7 +138,7 @@ def _body(cells: DataFrame, layout: DataFrame) -> DataFrame:
     """Cells below each sheet's header, with the sheet's layout attached."""
     lay = layout.where(F.col("header_row").isNotNull()).select(
         *SHEET, "header_row", "date_col", "day_col", "night_col", "hour_of_col")
-    return (cells.join(dimension(lay), SHEET)
+    return (cells.join(lay, SHEET)
             .where(F.col("row_idx") > F.col("header_row")))
 
 

@@ -48,18 +48,19 @@ def register_stations(stations: DataFrame, names: DataFrame,
     """Add unseen station names with new ids after the largest stored id.
 
     ``names`` has ``station_name`` and ``first_path`` (the smallest path of a
-    loaded workbook naming it).  New ids follow ``first_path``, then the name in
-    binary order; they get ``default_point``.  Existing rows never change, so a
-    second run adds nothing.  Only the (small) set of new names is ranked.
+    loaded workbook naming it).  A name with no exactly equal stored name is
+    new.  New ids follow ``first_path``, then the name in binary order, and new
+    stations sit at ``default_point``.  Existing rows never change, so a second
+    run adds nothing.  Only the new names are ranked, and they are bounded by
+    the size of the station dimension.
     """
     new = (names.join(stations.select(F.col("name").alias("station_name")), "station_name", "left_anti")
            .groupBy("station_name").agg(F.min("first_path").alias("first_path")))
-    top = stations.agg(F.coalesce(F.max("station_id"), F.lit(0)).cast("long").alias("top"))
+    top = stations.agg(F.max("station_id")).first()[0] or 0
     order = Window.orderBy(F.col("first_path"), F.col("station_name").cast("binary"))
-    added = (new.crossJoin(top)
-             .select((F.col("top") + F.row_number().over(order)).cast("long").alias("station_id"),
-                     F.col("station_name").alias("name"),
-                     make_point(F.lit(default_point[0]), F.lit(default_point[1])).alias("geom")))
+    added = new.select((F.lit(top) + F.row_number().over(order)).cast("long").alias("station_id"),
+                       F.col("station_name").alias("name"),
+                       make_point(F.lit(default_point[0]), F.lit(default_point[1])).alias("geom"))
     return stations.select("station_id", "name", "geom").unionByName(added)
 
 

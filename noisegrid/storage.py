@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +81,13 @@ def workspace(spark: SparkSession) -> str:
         return root.rstrip("/")
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
-        raise RuntimeError(
-            "No shared folder to write to: set spark.checkpoint.dir (or "
-            f"{WORKSPACE_CONF}) to storage that all executors can reach.")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder to write to: set spark.checkpoint.dir (or "
+                f"{WORKSPACE_CONF}) to storage that all executors can reach.")
+        # A single-machine session without a setting (tests, notebooks): its own folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="noisegrid-"))
+        ckpt = spark.sparkContext.getCheckpointDir()
     return ckpt.rstrip("/") + "/noisegrid"
 
 
