@@ -99,12 +99,16 @@ class Ingest:
     """One resumable ingest of a tables directory's landed workbooks."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME,
-                 folder: str | None = None, landing_dir: str = "raw"):
+                 folder: str | None = None, landing_dir: str = "raw",
+                 files: DataFrame | None = None, cells: DataFrame | None = None):
+        """``files`` and ``cells`` default to the tables directory's landing
+        listing and cell table; the stored tables always come from it."""
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.now = now
         self.folder = folder or storage.stable_folder(spark, "ingest", tables=tables_dir, now=now)
-        self.loads = LD.Loads(self.tables.sheet_cells, self.tables.workbook_files, landing_dir)
+        self.loads = LD.Loads(cells if cells is not None else self.tables.sheet_cells,
+                              files if files is not None else self.tables.workbook_files, landing_dir)
 
     def out(self, name: str) -> str:
         return f"{self.folder}/{name}"
