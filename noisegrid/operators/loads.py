@@ -114,7 +114,7 @@ class Loads:
     """Parsed sheets of one landing, with per-file outcomes and loaded rows."""
 
     def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw"):
-        self.parsed = ParsedSheets(cells, files, landing_dir)
+        self.parsed = ParsedSheets(cells, files, landing_dir, reuse=True)
         p = self.parsed
         self.duplicates = in_file_duplicate_keys(p.hours, p.day_night)
         self.status = file_status(p.kept_files, p.hours, p.day_night, self.duplicates)

@@ -14,9 +14,8 @@ loosely, so each sheet's layout is discovered from its own header row:
   of ``밤, night, Night, NIGHT``.
 
 Everything is relational: the layout is an aggregation over header cells (one
-row per sheet) joined back onto the cells; adaptive execution sees its real
-size and broadcasts it when small.  Data rows are the cells of the date column
-that parse as dates.  All sheets of all files are
+row per sheet), checkpointed, size-checked and broadcast back onto the cells.
+Data rows are the cells of the date column that parse as dates.  All sheets of all files are
 parsed in one job, and no group is larger than one sheet row or header.
 """
 
@@ -138,7 +137,7 @@ def _body(cells: DataFrame, layout: DataFrame) -> DataFrame:
     """Cells below each sheet's header, with the sheet's layout attached."""
     lay = layout.where(F.col("header_row").isNotNull()).select(
         *SHEET, "header_row", "date_col", "day_col", "night_col", "hour_of_col")
-    return (cells.join(lay, SHEET)
+    return (cells.join(dimension(lay), SHEET)
             .where(F.col("row_idx") > F.col("header_row")))
 
 
@@ -211,13 +210,21 @@ class ParsedSheets:
     """All parse results of one set of landed workbooks, built once and shared.
 
     ``cells`` is the full cell table and ``files`` the landing-folder listing.
+    The layout (one row per sheet) is checkpointed as soon as it is known, so
+    the cell table is not re-read for it by every later step.  With ``reuse``,
+    the parsed level cells are checkpointed too, for callers that derive
+    several results (row counts, batches, names) from them.
     """
 
-    def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw"):
+    def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw",
+                 reuse: bool = False):
+        from noisegrid.storage import workspace
+        workspace(cells.sparkSession)
         self.kept_files = workbook_file_list(files, landing_dir)
         self.cells = cells_of(cells, self.kept_files)
-        self.layout = sheet_layout(self.cells)
-        self.levels = level_cells(self.cells, self.layout)
+        self.layout = sheet_layout(self.cells).checkpoint()
+        levels = level_cells(self.cells, self.layout)
+        self.levels = levels.checkpoint() if reuse else levels
         self.hours = long_hours(self.levels)
         self.day_night = day_night(self.levels)
 
