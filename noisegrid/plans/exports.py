@@ -23,6 +23,7 @@ from noisegrid import storage
 from noisegrid.operators import peaks as P
 from noisegrid.operators import stations as ST
 from noisegrid.operators.joins import dimension
+from noisegrid.shipping import ship_package
 from noisegrid.sinks import xlsx
 from noisegrid.sources import workbooks as WB
 from noisegrid.sources.tables import Tables
@@ -198,6 +199,7 @@ def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def workbooks_of(report: DataFrame, stations: DataFrame, kind: str, order: list[str]) -> DataFrame:
     """One workbook per station of ``stations`` for a report."""
+    ship_package(report.sparkSession)
     columns = [c for c in report.columns if c != "name"]
     ranked = _ranked(report, order).withColumn("_sheet", F.floor(F.col("_rank") / F.lit(xlsx.MAX_DATA_ROWS)))
     empty = (stations.select("name").distinct().join(report.select("name").distinct(), "name", "left_anti")
