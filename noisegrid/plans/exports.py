@@ -149,6 +149,8 @@ def report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- workbooks -----------------------------------------------------------------
 
+# Row digests are summed modulo this prime, so the sum cannot overflow.
+DIGEST_MOD = 2_147_483_647
 SHEET_PARTS = "report string, name string, sheet_no long, n_rows long, xml binary"
 WORKBOOKS = "report string, name string, n_rows long, n_sheets int, content binary"
 
@@ -251,15 +253,18 @@ def workbook_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind, (cols, _) in REPORTS.items():
         cells = WB.workbook_cells(spark, f"{folder}/files/{kind}")
         data = cells.where(F.col("row_idx") > 0)
-        rows = (data.groupBy("file", "sheet", "row_idx")
-                .agg(F.sort_array(F.collect_list(F.struct("col_idx", "value"))).alias("cells"))
-                .select("file", F.concat_ws("|", F.transform("cells", lambda c: F.coalesce(c["value"], F.lit("")))).alias("text")))
+        width = len(cols) - 1
+        by_col = F.map_from_entries(F.collect_list(F.struct("col_idx", "value")))
+        rows = (data.groupBy("file", "sheet", "row_idx").agg(by_col.alias("cells"))
+                .select("file", F.concat_ws("|", F.transform(
+                    F.sequence(F.lit(0), F.lit(width - 1)),
+                    lambda i: F.coalesce(F.element_at(F.col("cells"), i), F.lit("")))).alias("text")))
         got = (rows.groupBy("file").agg(F.count(F.lit(1)).alias("n_read"),
-                                        F.sum(F.xxhash64("text")).alias("h_read")))
+                                        F.sum(F.pmod(F.xxhash64("text"), F.lit(DIGEST_MOD))).alias("h_read")))
         report = BUILDERS[kind](t).select(*cols)
         text = F.concat_ws("|", *[F.coalesce(_cell_text(report, c), F.lit("")) for c in cols if c != "name"])
         want = (report.groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"),
-                                          F.sum(F.xxhash64(text)).alias("h_rows")))
+                                          F.sum(F.pmod(F.xxhash64(text), F.lit(DIGEST_MOD))).alias("h_rows")))
         file_name = F.element_at(F.split(F.col("file"), "/"), -1)
         got = got.withColumn("_file", file_name)
         names = (books.where(F.col("report") == kind).select("name")
