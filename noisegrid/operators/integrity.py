@@ -1,9 +1,10 @@
 """Schema rules as data checks, and station retirement and renumbering.
 
 The stored tables carry keys, references and domains that Parquet does not
-enforce.  ``constraint_violations`` checks them with one shuffle per table: a
-key count per row (window over the key, which includes the time column and so
-spreads a hot station), a broadcast lookup of station ids, and row-level flags.
+enforce.  ``constraint_violations`` checks them per fact table with a grouped
+key count (partially aggregated, no sort of the table), a join of only the
+repeated keys back onto the rows, a broadcast lookup of station ids, and
+row-level flags.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ def _repeats(keys: list[str]):
     return F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
 
 
+def _with_repeat_flag(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``_repeated``: the row's key occurs more than once.  Keys are
+    counted by aggregation; only keys seen twice or more are joined back."""
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(*keys, F.lit(True).alias("_repeated")))
+    return df.join(repeated, keys, "left")
+
+
 def _station_flag(df: DataFrame, stations: DataFrame) -> DataFrame:
     ids = stations.select("station_id").distinct().withColumn("_known", F.lit(True))
     return df.join(dimension(ids), "station_id", "left")
@@ -49,22 +58,22 @@ def flagged_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
                    & (F.count(F.lit(1)).over(Window.partitionBy("name")) > 1)).alias("name_unique"),
                   F.col("geom").isNull().alias("geom_not_null"))
     out["stations"] = s
-    r = _station_flag(tables["noise_reading"], st).select(
+    r = _station_flag(_with_repeat_flag(tables["noise_reading"], KEYS["noise_reading"]), st).select(
         "reading_id", "station_id", "ts_utc", "db_level", "part_of_day", "src_month",
-        _repeats(KEYS["noise_reading"]).alias("key_unique"),
+        F.col("_repeated").isNotNull().alias("key_unique"),
         F.col("_known").isNull().alias("station_exists"),
         (F.col("part_of_day").isNotNull() & ~F.col("part_of_day").isin("day", "night")).alias("part_of_day_domain"),
         (F.col("src_month") != TS.source_month("ts_utc")).alias("src_month_matches"))
     out["noise_reading"] = r
-    h = _station_flag(tables["noise_level_h"], st).select(
+    h = _station_flag(_with_repeat_flag(tables["noise_level_h"], KEYS["noise_level_h"]), st).select(
         "station_id", "ts_hour_kst", "n_samples", "laeq",
-        _repeats(KEYS["noise_level_h"]).alias("key_unique"),
+        F.col("_repeated").isNotNull().alias("key_unique"),
         F.col("_known").isNull().alias("station_exists"),
         F.col("laeq").isNull().alias("laeq_not_null"))
     out["noise_level_h"] = h
-    d = _station_flag(tables["noise_level_d"], st).select(
+    d = _station_flag(_with_repeat_flag(tables["noise_level_d"], KEYS["noise_level_d"]), st).select(
         "station_id", "d_kst", "laeq_day", "laeq_night",
-        _repeats(KEYS["noise_level_d"]).alias("key_unique"),
+        F.col("_repeated").isNotNull().alias("key_unique"),
         F.col("_known").isNull().alias("station_exists"))
     out["noise_level_d"] = d
     result = {}
