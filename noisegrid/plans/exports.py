@@ -179,7 +179,7 @@ def _plain(v, integral: bool):
 
 
 def _sheet_builder(columns: list[str], integral: set[str], kind: str):
-    def build(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def build(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf[pdf["_rank"].notna()].sort_values("_rank") if len(pdf) else pdf
         flags = [c in integral for c in columns]
         rows = [tuple(_plain(v, f) for v, f in zip(r, flags))

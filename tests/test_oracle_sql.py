@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL run by DuckDB
+"""Each query that has SQL of its own gives the same rows as that SQL run by DuckDB
 over the same tables."""
 
 from __future__ import annotations
