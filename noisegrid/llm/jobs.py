@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid.llm import embedding_dedup, simhash
+from noisegrid.llm import byte_repeats, embedding_dedup, passage_repeats, simhash
 from noisegrid.shipping import ship_package
 
 
@@ -24,3 +24,18 @@ def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies by fingerprint (3-word shingles, 2 bits at most)."""
     groups = simhash.near_copies(table(spark, tables_dir, "documents"), words=3, distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def byte_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occur earlier."""
+    cut = byte_repeats.without_repeats(table(spark, tables_dir, "documents"), size=100)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passage_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur anywhere else."""
+    cut = passage_repeats.removed_passages(table(spark, tables_dir, "documents"), size=35)
+    kept = F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256"))
