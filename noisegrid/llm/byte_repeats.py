@@ -31,8 +31,8 @@ def without_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept, sizes = [], [], []
-            for text, whole, runs in zip(_column(batch, "text"), batch["whole"].to_pylist(), batch["runs"].to_pylist()):
-                own = covered(len(text), size, whole, runs).tolist()
+            for text, runs in zip(_column(batch, "text"), batch["runs"].to_pylist()):
+                own = covered(size, runs).tolist()
                 edges = [0, *(x for span in own for x in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "stop": b} for a, b in own])
@@ -42,5 +42,5 @@ def without_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "removed", "kept"])
 
     rows = with_marks(docs.select("doc_id", "text"), w, keep_first=True)
-    return rows.selectExpr("cast(rest.c0 as long) doc_id", "text", "whole", "runs").mapInArrow(
+    return rows.selectExpr("cast(rest.c0 as long) doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")

@@ -2,45 +2,30 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _shared_folder(df: DataFrame) -> str:
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(
-            df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="llm-"))
-    return context.getCheckpointDir()
-
-
-@contextmanager
-def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` as a compressed Parquet table in the shared folder, removed at the end of the block."""
-    path = f"{_shared_folder(df)}/table-{uuid.uuid4().hex}"
-    spark = df.sparkSession
-    df.write.option("compression", "zstd").parquet(path)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
-
-
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and go on from the written rows.
 
     The folder is the one named by ``spark.checkpoint.dir``, which all executors share,
-    so later steps survive the loss of any of them. A session without that setting runs
+    so later steps survive the loss of any of them. Spark deletes the shuffle files behind
+    the written rows once the driver collects its garbage, so that is done at once: disks
+    then hold one step's files, not those of the whole job. A session without that setting runs
     on one machine and gets a folder of its own.
     """
-    _shared_folder(df)
-    return df.checkpoint()
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(
+            df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="llm-"))
+    out = df.checkpoint()
+    gc.collect()
+    context._jvm.System.gc()
+    return out
 
 
 def in_blocks(df: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:

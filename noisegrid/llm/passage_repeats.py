@@ -23,9 +23,9 @@ def _cut(docs: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, words, gone = [], [], []
-            for text, whole, runs in zip(_column(batch, "text"), batch["whole"].to_pylist(), batch["runs"].to_pylist()):
+            for text, runs in zip(_column(batch, "text"), batch["runs"].to_pylist()):
                 total = len(text.split())
-                spans = covered(total, size, whole, runs).tolist()
+                spans = covered(size, runs).tolist()
                 if spans:
                     at = [m.start() for m in WORD.finditer(text)] + [len(text)]
                     edges = [0, *(at[x] for span in spans for x in span), len(text)]

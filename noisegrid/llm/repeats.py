@@ -10,7 +10,8 @@ is exact and its work follows the amount of repeated text, not the number of win
    split by longer and longer shared text, down to the whole window.
 3. Each group is small; its suffixes are sorted and neighbours compared token by token.
 
-Texts that repeat as a whole are represented by one of them from the start.
+Stretches that repeat as a whole, such as those of copied texts, are told by their hash;
+one of each kind stands for all when groups are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noisegrid.llm.common import saved, scratch_table
+from noisegrid.llm.common import saved
 from noisegrid.llm.suffixes import suffix_array
 
 PIECE = 1 << 19  # windows looked at together; their place takes 20 bits beside the hash
@@ -81,8 +82,8 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 def stretches(text: bytes, w: Windows) -> Iterator[tuple]:
     """Runs of neighbouring windows with a common anchor, for a piece of the text at a time:
-    keys, first windows, their distance to the anchor, numbers of windows, and a function
-    that gives the text of a run."""
+    keys, hashes of the text they cover, first windows, their distance to the anchor, numbers
+    of windows, and a function that gives the text of a run."""
     if w.words:
         words = text.split()
         if len(words) < w.size:
@@ -111,25 +112,43 @@ def stretches(text: bytes, w: Windows) -> Iterator[tuple]:
         def body(i: int, piece=piece, own=own, upto=upto, first=first, run=run) -> bytes:
             return piece[own[first[i]]:upto[first[i] + run[i] + w.size - 2]]
 
-        yield (least[first] >> np.uint64(20)).view(np.int64), first + at, lead, run, body
+        same = _hashes(piece, own[first], upto[first + run + w.size - 2])
+        yield (least[first] >> np.uint64(20)).view(np.int64), same.view(np.int64), first + at, lead, run, body
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
 def _column(batch: pa.RecordBatch, name: str) -> list[bytes]:
     return batch[name].cast(pa.binary()).to_pylist()
 
 
-def _anchor_keys(texts: DataFrame, w: Windows, by_text: bool) -> DataFrame:
-    """The anchors of all texts; with ``by_text``, each once a text and with the text's hash."""
+def _anchor_keys(texts: DataFrame, w: Windows) -> DataFrame:
+    """The anchors of all texts."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, name in zip(_column(batch, "text"), batch["text_hash"].to_pylist()):
+            for text in _column(batch, "text"):
                 for key, *_ in stretches(text, w):
-                    key = np.unique(key) if by_text else key
-                    columns = {"key": key} | ({"text_hash": np.full(len(key), name)} if by_text else {})
-                    yield pa.RecordBatch.from_pydict(columns)
+                    yield pa.RecordBatch.from_pydict({"key": key})
+
+    return texts.select("text").mapInArrow(_joined(keys), "key long")
+
 
-    return texts.select("text", "text_hash").mapInArrow(_joined(keys), "key long" + ", text_hash long" * by_text)
+def _places(texts: DataFrame, w: Windows) -> DataFrame:
+    """Where the stretches of all texts are; ``same`` stands for the text they cover."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(_column(batch, "text")):
+                for key, same, first, _, run, _ in stretches(text, w):
+                    yield pa.RecordBatch.from_pydict({
+                        "key": key, "same": same, "doc": np.full(len(key), batch["doc"][i].as_py()),
+                        "text_hash": np.full(len(key), batch["text_hash"][i].as_py()),
+                        "start": first, "run": run.astype(np.int32)})
+
+    return texts.select("doc", "text_hash", "text").mapInArrow(_joined(places), f"key long, same long, {PLACE}, run int")
 
 
 def _joined(rows: Callable, size: int = 1 << 16) -> Callable:
@@ -149,15 +168,15 @@ def _joined(rows: Callable, size: int = 1 << 16) -> Callable:
     return joined
 
 
-def _stretch_rows(texts: DataFrame, w: Windows) -> DataFrame:
-    """The stretches of text whose anchor is one of ``keys``."""
+def _bodies(texts: DataFrame, w: Windows) -> DataFrame:
+    """The stretches that begin at one of ``starts``, with the text they cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(_column(batch, "text")):
-                wanted = np.array(batch["keys"][i].as_py(), np.int64)
-                for key, first, lead, run, body in stretches(text, w):
-                    own = np.flatnonzero(np.isin(key, wanted))
+                wanted = np.array(batch["starts"][i].as_py(), np.int64)
+                for key, _, first, lead, run, body in stretches(text, w):
+                    own = np.flatnonzero(np.isin(first, wanted))
                     n = len(own)
                     yield pa.RecordBatch.from_pydict({
                         "key": key[own], "doc": np.full(n, batch["doc"][i].as_py()),
@@ -165,7 +184,7 @@ def _stretch_rows(texts: DataFrame, w: Windows) -> DataFrame:
                         "lead": lead[own].astype(np.int32), "run": run[own].astype(np.int32),
                         "body": pa.array([body(k) for k in own], pa.binary())})
 
-    return texts.select("doc", "text_hash", "text", "keys").mapInArrow(_joined(cut, 1 << 13), STRETCH)
+    return texts.select("doc", "text_hash", "text", "starts").mapInArrow(_joined(cut, 1 << 13), STRETCH)
 
 
 def _split(rows: DataFrame, w: Windows, step: int) -> DataFrame:
@@ -268,6 +287,18 @@ def _searched(groups: DataFrame, w: Windows, keep_first: bool) -> DataFrame:
             .mapInArrow(search, f"{PLACE}, run int"))
 
 
+def _compared_kinds(places: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Stretches that repeat as a whole, and what is left to compare: of each kind of stretch
+    the first, where its key has several kinds (``kinds``)."""
+    place = F.struct("doc", "text_hash", "start")
+    kinds = saved(places.groupBy("key", "same").agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    again = places.join(kinds.where("first <> last").select("key", "same", "first"), ["key", "same"])
+    again = saved((again.where(place != F.col("first")) if keep_first else again)
+                  .select("doc", "text_hash", "start", "run"))
+    sizes = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return again, saved(kinds.join(sizes, "key").select("key", "first.*", "kinds"))
+
+
 def repeated_windows(docs: DataFrame, w: Windows, keep_first: bool) -> DataFrame:
     """Where texts hold windows that also occur elsewhere.
 
@@ -275,55 +306,36 @@ def repeated_windows(docs: DataFrame, w: Windows, keep_first: bool) -> DataFrame
     equal in all three count as one text. With ``keep_first``, the occurrence of a window that
     comes first by (doc, text_hash, start) isn't reported; else all are.
 
-    Returns one row per text that has any: ``doc``, ``text_hash``, ``whole`` (all its windows
-    repeat) and ``runs``, an array of (start, run): that many windows from that token on.
+    Returns one row per text that has any: ``doc``, ``text_hash`` and ``runs``, an array of
+    (start, run): that many windows from that token on.
     """
-    place = F.struct("doc", "text_hash", "start")
-    named = docs.select("doc", "text_hash", F.md5("text").alias("digest"))
-    texts = named.groupBy("digest", "text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    texts = texts.where("first <> last")
-    copies = (named.join(texts, ["digest", "text_hash"])
-              .select("doc", "text_hash", (F.col("doc") != F.col("first")).alias("later")).distinct())
-    copies = saved(copies)
-    repeated = _anchor_keys(docs, w, False).groupBy("key").count().where("count > 1").select("key")
-    wanted = (_anchor_keys(docs, w, True).join(repeated, "key", "left_semi")
-              .groupBy("text_hash").agg(F.collect_set("key").alias("keys")))
-    chosen = (docs.select("doc", "text_hash").distinct().join(wanted, "text_hash")
-              .join(copies.where("later"), ["doc", "text_hash"], "left_anti"))
-    found = []
-    with scratch_table(_stretch_rows(docs.join(chosen, ["doc", "text_hash"]), w)) as rows:
-        for step in (*STEPS, None):
-            # equal stretches: one stands for all in the comparison with others
-            same = F.xxhash64("body")
-            kinds = (rows.withColumn("same", same).groupBy("key", "same", "run", "lead", "body")
-                     .agg(F.min(place).alias("first"), F.max(place).alias("last")))
-            kinds = kinds.select("key", "same", "first", "last", "lead", "run", "body")
-            many = kinds.where("first <> last").select("key", "same", "first")
-            again = rows.withColumn("same", same).join(many, ["key", "same"])
-            found.append(saved((again.where(place != F.col("first")) if keep_first else again)
-                               .select("doc", "text_hash", "start", "run")))
-            sizes = kinds.groupBy("key").count().where("count > 1")
-            groups = kinds.join(sizes, "key").select("key", "first.*", "lead", "run", "body", "count")
-            small = groups.where(F.col("count") <= GROUP_ROWS).drop("count") if step else groups.drop("count")
-            found.append(saved(_searched(small, w, keep_first)))
-            large = saved(groups.where(F.col("count") > GROUP_ROWS).drop("count")) if step else None
-            if large is None or large.isEmpty():
-                break
-            rows = saved(_split(large, w, step))
+    repeated = _anchor_keys(docs, w).groupBy("key").count().where("count > 1").select("key")
+    places = saved(_places(docs, w).join(repeated, "key", "left_semi"))
+    again, firsts = _compared_kinds(places, keep_first)
+    wanted = firsts.groupBy("doc", "text_hash").agg(F.collect_set("start").alias("starts"))
+    texts = docs.join(wanted, ["doc", "text_hash"]).dropDuplicates(["doc", "text_hash"])
+    rows = saved(_bodies(texts, w).join(firsts.where(F.col("kinds") > GROUP_ROWS).select("key").distinct()
+                                        .withColumn("large", F.lit(True)), "key", "left"))
+    found = [again, saved(_searched(rows.where("large is null").drop("large"), w, keep_first))]
+    rows = rows.where("large").drop("large")
+    for step in STEPS:
+        if rows.isEmpty():
+            break
+        rows = saved(_split(rows, w, step))
+        again, firsts = _compared_kinds(rows.withColumn("same", F.xxhash64("body")), keep_first)
+        rows = saved(rows.join(firsts, ["key", "doc", "text_hash", "start"]))
+        small = rows.where(F.col("kinds") <= GROUP_ROWS).drop("kinds")
+        found += [again, saved(_searched(small.select(*_names(STRETCH)), w, keep_first))]
+        rows = rows.where(F.col("kinds") > GROUP_ROWS).select(*_names(STRETCH))
     runs = found[0]
     for more in found[1:]:
         runs = runs.union(more)
-    runs = runs.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
-    whole = copies.where("later") if keep_first else copies
-    return runs.join(whole.select("doc", "text_hash", F.lit(True).alias("whole")), ["doc", "text_hash"], "full") \
-        .select("doc", "text_hash", F.coalesce("whole", F.lit(False)).alias("whole"), "runs")
+    return runs.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
 
 
-def covered(tokens: int, size: int, whole: bool, runs: list[dict] | None) -> np.ndarray:
+def covered(size: int, runs: list[dict] | None) -> np.ndarray:
     """Maximal spans [start, stop) of tokens that reported windows cover, as rows of two."""
-    if whole and tokens >= size:
-        return np.array([[0, tokens]])
-    if not runs or tokens < size:
+    if not runs:
         return np.empty((0, 2), np.int64)
     at = np.array([(r["start"], r["start"] + r["run"] + size - 1) for r in runs], np.int64)
     at = at[np.argsort(at[:, 0], kind="stable")]
@@ -333,7 +345,7 @@ def covered(tokens: int, size: int, whole: bool, runs: list[dict] | None) -> np.
 
 
 def with_marks(docs: DataFrame, w: Windows, keep_first: bool) -> DataFrame:
-    """``docs`` as (rest, text, whole, runs): the repeated windows beside each text, null where
+    """``docs`` as (rest, text, runs): the repeated windows beside each text, null where
     there are none. ``rest`` holds all columns but ``text``, by position; a null text is empty.
     Rows without doc_id come after all others."""
     others = [c for c in docs.columns if c != "text"]
@@ -342,4 +354,4 @@ def with_marks(docs: DataFrame, w: Windows, keep_first: bool) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
         F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     marks = repeated_windows(rows.select("doc", "text_hash", "text"), w, keep_first)
-    return rows.join(saved(marks), ["doc", "text_hash"], "left").select("rest", "text", "whole", "runs")
+    return rows.join(saved(marks), ["doc", "text_hash"], "left").select("rest", "text", "runs")
