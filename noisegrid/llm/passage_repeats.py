@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noisegrid.llm.repeats import WORD, Windows, _column, covered, with_marks
+from noisegrid.llm.repeats import WORD, Windows, _column, covered, with_marks, word_bounds
 
 
 def _cut(docs: DataFrame, size: int) -> DataFrame:
@@ -24,7 +24,7 @@ def _cut(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             out, words, gone = [], [], []
             for text, runs in zip(_column(batch, "text"), batch["runs"].to_pylist()):
-                total = len(text.split())
+                total = len(word_bounds(text)[1])
                 spans = covered(size, runs).tolist()
                 if spans:
                     at = [m.start() for m in WORD.finditer(text)] + [len(text)]

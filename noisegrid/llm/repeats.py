@@ -33,6 +33,7 @@ PIECE = 1 << 19  # windows looked at together; their place takes 20 bits beside
 GROUP_ROWS = 512
 SYMBOLS_AT_ONCE = 1 << 21
 STEPS = (16, 4, 1)
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 PLACE = "doc long, text_hash long, start long"
 STRETCH = f"key long, {PLACE}, lead int, run int, body binary"
@@ -63,14 +64,36 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(out)
 
 
-def _hashes(body: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Well-mixed hashes of the byte ranges [starts, ends) of ``body``."""
-    value, up, down = _powers(1 << max(20, len(body).bit_length()))
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a text with one space between words, and where its words start and end."""
+    raw = np.frombuffer(text, np.uint8)
+    space = SPACE[raw]
+    after_word = np.concatenate([[False], ~space[:-1]]) if len(raw) else space
+    body = np.where(space, np.uint8(32), raw)[~space | after_word]
+    ends = np.flatnonzero(body == 32)
+    if len(body) and body[-1] != 32:
+        ends = np.append(ends, len(body))
+    return body, np.concatenate([[0], ends[:-1] + 1])[:len(ends)], ends
+
+
+def _sums(body: np.ndarray) -> np.ndarray:
+    """Prefix sums from which the hash of any byte range of ``body`` follows."""
+    value, up, _ = _powers(1 << max(20, len(body).bit_length()))
     sums = np.zeros(len(body) + 1, np.uint64)
-    np.cumsum(value[np.frombuffer(body, np.uint8)] * up[:len(body)], out=sums[1:])
-    x = (sums[ends] - sums[starts]) * down[starts]
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    np.cumsum(value[body] * up[:len(body)], out=sums[1:])
+    return sums
+
+
+def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Well-mixed hashes of the byte ranges [starts, ends); equal bytes have equal hashes."""
+    down = _powers(1 << max(20, (len(sums) - 1).bit_length()))[2]
+    x = sums[ends]
+    x -= sums[starts]
+    x *= down[starts]
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -85,34 +108,31 @@ def stretches(text: bytes, w: Windows) -> Iterator[tuple]:
     keys, hashes of the text they cover, first windows, their distance to the anchor, numbers
     of windows, and a function that gives the text of a run."""
     if w.words:
-        words = text.split()
-        if len(words) < w.size:
-            return
-        text = b" ".join(words)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-        starts = np.concatenate([[0], ends[:-1] + 1])
-    elif len(text) < w.size:
-        return
-    total = len(starts) if w.words else len(text)
+        data, starts, ends = word_bounds(text)
+    else:
+        data = np.frombuffer(text, np.uint8)
+    total = len(starts) if w.words else len(data)
     for at in range(0, total - w.size + 1, PIECE):
         stop = min(total, at + PIECE + w.size - 1)
         if w.words:
             own, upto = starts[at:stop], ends[at:stop]
-            piece, own, upto = text[own[0]:upto[-1]], own - own[0], upto - own[0]
+            piece, own, upto = data[own[0]:upto[-1]], own - own[0], upto - own[0]
         else:
-            piece, own = text[at:stop], np.arange(stop - at)
+            piece, own = data[at:stop], np.arange(stop - at)
             upto = own + 1
-        grams = _hashes(piece, own[:len(own) - w.anchor + 1], upto[w.anchor - 1:])
-        packed = (grams & ~np.uint64(0xFFFFF)) | np.arange(len(grams), dtype=np.uint64)
+        sums = _sums(piece)
+        grams = _hashes(sums, own[:len(own) - w.anchor + 1], upto[w.anchor - 1:])
+        grams &= ~np.uint64(0xFFFFF)
+        packed = grams | np.arange(len(grams), dtype=np.uint64)
         least = _sliding_min(packed, w.reach)
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         run = np.diff(np.append(first, len(least)))
         lead = (least[first] & np.uint64(0xFFFFF)).astype(np.int64) - first
 
         def body(i: int, piece=piece, own=own, upto=upto, first=first, run=run) -> bytes:
-            return piece[own[first[i]]:upto[first[i] + run[i] + w.size - 2]]
+            return piece[own[first[i]]:upto[first[i] + run[i] + w.size - 2]].tobytes()
 
-        same = _hashes(piece, own[first], upto[first + run + w.size - 2])
+        same = _hashes(sums, own[first], upto[first + run + w.size - 2])
         yield (least[first] >> np.uint64(20)).view(np.int64), same.view(np.int64), first + at, lead, run, body
 
 
@@ -203,7 +223,7 @@ def _split(rows: DataFrame, w: Windows, step: int) -> DataFrame:
                     lead, last = min(r["lead"], farthest), max(low, nearest)
                     at, run = r["lead"] - lead, lead - last + 1
                     shared = text(tokens[r["lead"] - nearest:r["lead"] - farthest + w.size])
-                    key = _hashes(shared, np.array([0]), np.array([len(shared)])).view(np.int64)[0] ^ nearest
+                    key = _hashes(_sums(np.frombuffer(shared, np.uint8)), np.array([0]), np.array([len(shared)])).view(np.int64)[0] ^ nearest
                     out.append(r | {"key": int(key), "start": r["start"] + at, "lead": lead, "run": run,
                                     "body": text(tokens[at:at + run + w.size - 1])})
             yield pa.RecordBatch.from_pylist(out, batch.schema)
