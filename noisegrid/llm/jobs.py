@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid.llm import byte_repeats, embedding_dedup, passage_repeats, simhash
+from noisegrid.llm import bpe, byte_repeats, embedding_dedup, nearest, passage_repeats, sharding, simhash
 from noisegrid.shipping import ship_package
+from noisegrid.storage import run_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +42,24 @@ def passage_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = passage_repeats.removed_passages(table(spark, tables_dir, "documents"), size=35)
     kept = F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256"))
+
+
+def tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to.
+
+    The vocabulary is read from the folder that TOKENIZER_DIR names.
+    """
+    coded = bpe.encode(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 8 shards of near equal bytes; the slot map of the run is kept beside its data."""
+    placed = sharding.place(table(spark, tables_dir, "documents"), run_folder(spark, "slot-map"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best partners by inner product of every 50th embedding vector."""
+    return nearest.top_k(table(spark, tables_dir, "embeddings"), every=50, k=5)

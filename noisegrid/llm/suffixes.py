@@ -12,6 +12,10 @@ def _ranks(*keys: np.ndarray) -> np.ndarray:
         if int(packed.max()) * (int(key.max()) + 1) >= 1 << 62:
             packed = np.unique(packed, return_inverse=True)[1].astype(np.int64)
         packed = packed * (int(key.max()) + 1) + key
+    if int(packed.max()) < max(1 << 16, 8 * len(packed)):  # few possible values: count, don't sort
+        used = np.zeros(int(packed.max()) + 1, bool)
+        used[packed] = True
+        return np.cumsum(used)[packed]
     order = np.argsort(packed, kind="stable")
     new = np.concatenate([[1], packed[order][1:] != packed[order][:-1]])
     out = np.empty(len(packed), np.int64)
@@ -41,10 +45,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rank = np.zeros(n + 3, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     sampled = sample[order]
+    zero = sampled[sampled % 3 == 1] - 1  # by the rank of what follows, then by their own symbol
+    small = np.uint16 if s.max() < 1 << 16 else np.int64
+    zero = zero[np.argsort(s[zero].astype(small), kind="stable")]
     sampled = sampled[sampled < n]
-    zero = np.arange(0, n, 3)
     wide = n + 3
-    zero = zero[np.argsort(s[zero] * wide + rank[zero + 1], kind="stable")]
     # merge: how many sampled suffixes of either kind come before each of the others
     is_one = sampled % 3 == 1
     first, second = sampled[is_one], sampled[~is_one]
