@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid.llm import bpe, byte_repeats, embedding_dedup, nearest, passage_repeats, sharding, simhash
+from noisegrid.llm import bpe, byte_repeats, embedding_dedup, mixing, nearest, passage_repeats, sharding, simhash
+from noisegrid.llm import toxicity as toxic
 from noisegrid.shipping import ship_package
 from noisegrid.storage import run_folder
 
@@ -63,3 +64,13 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 best partners by inner product of every 50th embedding vector."""
     return nearest.top_k(table(spark, tables_dir, "embeddings"), every=50, k=5)
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled ones that aren't held out."""
+    return toxic.toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def mixing_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take each document so that nine tenths of all tokens are of good quality."""
+    return mixing.rates(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), "quality", share=0.9)
