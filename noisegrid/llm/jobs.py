@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid.llm import bpe, byte_repeats, embedding_dedup, mixing, nearest, passage_repeats, sharding, simhash
+from noisegrid.llm import bpe, byte_repeats, embedding_dedup, mixing, nearest, page_text, passage_repeats, sharding, simhash
 from noisegrid.llm import toxicity as toxic
 from noisegrid.shipping import ship_package
 from noisegrid.storage import run_folder
@@ -74,3 +74,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to take each document so that nine tenths of all tokens are of good quality."""
     return mixing.rates(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), "quality", share=0.9)
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each stored web page."""
+    return page_text.main_text(table(spark, tables_dir, "pages"))
