@@ -36,7 +36,7 @@ NIGHT_HEADERS = ["밤", "night", "Night", "NIGHT"]
 # Sheet-name suffix meaning "hourly", removed from station names.
 SHEET_SUFFIX = "(시간별)"
 # "YYYY년 M월" (year, month) as written in sheet titles.
-PERIOD_PATTERN = r"(?U)(\d{4})\s*년\s*(\d{1,2})\s*월"
+PERIOD_PATTERN = r"(?U)([0-9]{4})\s*년\s*([0-9]{1,2})\s*월"
 # Accepted date cells: YYYY-MM-DD, YYYY-MM-DD 00:00:00, YYYY.MM.DD, YYYY/MM/DD.
 DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?|[0-9]{4}\.[0-9]{2}\.[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})$"
 
@@ -100,7 +100,7 @@ def sheet_layout(cells: DataFrame) -> DataFrame:
     v = F.col("value")
     header_rows = (cells.where((F.col("row_idx") < HEADER_SEARCH_ROWS) & v.contains(HEADER_MARKER))
                    .groupBy(*SHEET).agg(F.min("row_idx").alias("header_row")))
-    header_cells = cells.join(header_rows, SHEET).where(F.col("row_idx") == F.col("header_row"))
+    header_cells = cells.where(F.col("row_idx") < HEADER_SEARCH_ROWS).join(header_rows, SHEET).where(F.col("row_idx") == F.col("header_row"))
 
     is_date_label = v.contains(DATE_COLUMN_MARKERS[0]) | v.contains(DATE_COLUMN_MARKERS[1])
     date_cols = (header_cells.groupBy(*SHEET, "header_row")
@@ -190,9 +190,10 @@ def day_night(levels: DataFrame) -> DataFrame:
 
 
 def bad_level_cells(levels: DataFrame) -> DataFrame:
-    """Level cells on data rows that could not be read as numbers, with a reason."""
+    """Level cells on data rows that give no stored level, with a reason."""
     blank = F.col("value").isNull() | (L.strip_edges(F.col("value")) == "")
-    return (levels.where(F.col("level").isNull())
+    too_high = (F.col("role") == "hour") & F.col("level").try_cast(L.READING_LEVEL).isNull()
+    return (levels.where(F.col("level").isNull() | too_high)
             .select("file", "sheet", "row_idx", "col_idx", "value",
                     F.when(blank, "empty").otherwise("not_a_number").alias("reason")))
 

@@ -106,9 +106,12 @@ class Ingest:
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.now = now
-        self.folder = folder or storage.stable_folder(spark, "ingest", tables=tables_dir, now=now)
+        listing = files if files is not None else self.tables.workbook_files
+        landed = listing.agg(F.count("*"), F.sum(F.xxhash64("path", "size_bytes", "modified_at") % (1 << 40))).first()
+        self.folder = folder or storage.stable_folder(
+            spark, "ingest", tables=tables_dir, now=now, landed=list(landed))  # new workbooks make a new run
         self.loads = LD.Loads(cells if cells is not None else self.tables.sheet_cells,
-                              files if files is not None else self.tables.workbook_files, landing_dir)
+                              listing, landing_dir)
 
     def out(self, name: str) -> str:
         return f"{self.folder}/{name}"

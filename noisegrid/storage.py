@@ -79,7 +79,7 @@ def workspace(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
