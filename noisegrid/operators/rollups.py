@@ -10,7 +10,7 @@ aggregated result, never to raw readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noisegrid.functions import levels as L
@@ -159,3 +159,32 @@ def approx_active_hours(readings: DataFrame, rsd: float = 0.01,
     return (readings.select("station_id", "src_month", hour_key.alias("hour_key"))
             .groupBy("station_id", "src_month")
             .agg(F.approx_count_distinct("hour_key", rsd).cast("long").alias("active_hours")))
+
+
+def hourly_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Unbroken runs of local hours without any reading, per station.
+
+    Hours count from a station's first reading up to the latest hour of any station. A
+    station has at most one row per hour when runs are sought, however fast its logger is.
+    """
+    hour = TS.floor_div(TS.local_micros("ts_utc"), 3_600_000_000)
+    hours = readings.where(F.col("station_id").isNotNull() & F.col("ts_utc").isNotNull()) \
+        .select("station_id", hour.alias("hour")).distinct()
+    latest = F.lit(hours.agg(F.max("hour")).first()[0]).cast("long")
+    after = F.lead("hour").over(Window.partitionBy("station_id").orderBy("hour"))
+    runs = (hours.withColumn("after", after)
+            .withColumn("last", F.coalesce("after", latest + 1) - 1)
+            .where(F.col("last") > F.col("hour")))
+    start = lambda h: F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, {h})")
+    return runs.select("station_id", start("hour + 1").alias("first_hour"), start("last").alias("last_hour"),
+                       (F.col("last") - F.col("hour")).alias("n_hours"), F.col("after").isNull().alias("ongoing"))
+
+
+def night_exceedance(nights: DataFrame, limit: float = 60.0) -> DataFrame:
+    """Per station and month, the dates whose ``laeq_night`` is over ``limit``."""
+    over = F.col("laeq_night") > F.lit(limit).cast("decimal(6,2)")
+    return (nights.where(F.col("laeq_night").isNotNull())
+            .groupBy("station_id", F.trunc("d_kst", "month").alias("month"))
+            .agg(F.count("*").cast("int").alias("n_nights"), F.count_if(over).cast("int").alias("n_over"),
+                 F.array_sort(F.collect_list(F.when(over, F.col("d_kst")))).alias("days_over"),
+                 F.max("laeq_night").alias("max_night")))

@@ -166,3 +166,13 @@ def heat_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def marker_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return S.marker_layer(S.station_summary(t.stations, t.noise_level_d))
+
+
+def hourly_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logger outages: runs of hours in which a station sent nothing."""
+    return R.hourly_coverage_gaps(Tables(spark, tables_dir).noise_reading)
+
+
+def night_exceedance_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nights louder than 60 dB, per station and month."""
+    return R.night_exceedance(day_night_from_readings_job(spark, tables_dir), limit=60.0)
