@@ -1,25 +1,26 @@
 """Loading landed workbooks into the station, reading, hourly and daily tables.
 
 One ingest handles every landed workbook at once.  It runs as a sequence of
-steps, each writing one output folder under the ingest's own workspace folder
-(fixed by the inputs, so a restarted ingest finds its earlier work):
-
-1. ``status``       per-file outcome, and the quarantined repeated keys
-2. ``stations``     registered names, then coordinates applied
-3. ``readings``     the readings table partitioned by ``src_month``; only the
-                    months the batch touches are rewritten
-4. ``hourly``       hourly levels refreshed over the merged readings
-5. ``daily``        day/night levels merged
-
-A step counts as done once its folder has Spark's ``_SUCCESS`` marker.  A step
-never overwrites a table it reads: merged partitions are staged first and then
-swapped in, and a restart redoes the swap from the staged copy.  Re-running a
-finished ingest changes nothing, since every merge is idempotent.
+steps, each writing its output into the ingest's own folder (fixed by the
+inputs, so a restarted ingest finds its earlier work):
+
+1. ``status``    per-file outcome, and the quarantined repeated keys
+2. ``stations``  registered names, then coordinates applied
+3. ``readings``  the readings partitioned by ``src_month``; only the months
+                 that the batch touches are merged, the others pass through
+4. ``hourly``    hourly levels refreshed over the merged readings
+5. ``daily``     day/night levels merged
+
+The tables are written as ``<table>.parquet``, so the folder is a tables
+directory: reports read it, and the next ingest loads on top of it.  A step
+counts as done once its output has Spark's ``_SUCCESS`` marker; a finished
+ingest is recognised without parsing a workbook again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,14 @@ from noisegrid.functions import timeslots as TS
 from noisegrid.operators import loads as LD
 from noisegrid.operators import merge as M
 from noisegrid.operators import stations as ST
-from noisegrid.sources.tables import SCHEMAS, Tables
+from noisegrid.sources import workbooks as WB
+from noisegrid.sources.tables import SCHEMAS, Tables, table_path
 
 # The load time stamped on merged rows, local wall time.
 LOAD_TIME = dt.datetime(2026, 1, 10, 0, 0, 0)
 
+# Tables that an ingest loads onto.
+STORED = ("stations", "station_coords", "noise_reading", "noise_level_h", "noise_level_d")
 STEPS = ("status", "stations", "readings", "hourly", "daily")
 
 
@@ -41,58 +45,34 @@ class Interrupted(RuntimeError):
     """Raised by ``run(stop_after=...)`` to rehearse a stop after a step."""
 
 
-class ReadingsTable:
-    """The readings table as a folder partitioned by ``src_month``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def exists(self) -> bool:
-        return storage.is_complete(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["noise_reading"]).parquet(self.path)
-
-    def create_from(self, readings: DataFrame) -> None:
-        """First write: the stored readings, laid out by month and time."""
-        laid_out = readings.repartition("src_month").sortWithinPartitions("station_id", "ts_utc")
-        storage.write_parquet(laid_out, self.path, ["src_month"])
+def write_merged_readings(stored: DataFrame, batch: DataFrame, path: str, by_month: bool = False) -> DataFrame:
+    """Write ``stored`` with a resolved readings batch merged in to ``path``,
+    partitioned by ``src_month``; returns the written table.
 
+    Only months the batch touches are joined with it: its own months, and the
+    stored months of rows that it updates (a stored ``src_month`` may disagree
+    with ``ts_utc``).  Those are found by joining the batch keys to the stored
+    rows in the batch's time range, which Parquet statistics narrow down.
 
-def merge_readings(table: ReadingsTable, batch: DataFrame, staging: str) -> None:
-    """Merge a resolved readings batch into ``table``, rewriting only the months
-    it touches.
-
-    Touched months are the batch's own months plus the stored months of rows
-    that the batch updates (a stored ``src_month`` may disagree with
-    ``ts_utc``).  Those are found by joining the batch keys to the stored rows
-    in the batch's time range, which Parquet statistics narrow down.
+    Every month is written once, by as many tasks as its size asks for.  With
+    ``by_month`` (``stored`` is laid out by month already) the months that
+    aren't touched are copied without a shuffle.
     """
-    spark = table.spark
-    if not storage.is_complete(spark, staging):
-        stored = table.read()
-        bounds = batch.agg(F.min("ts_utc").alias("lo"), F.max("ts_utc").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        in_span = stored.where(F.col("ts_utc").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-        matched_months = (in_span.join(batch.select("station_id", "ts_utc"), ["station_id", "ts_utc"], "left_semi")
-                          .select("src_month"))
-        months = (batch.select(TS.source_month("ts_utc").alias("src_month"))
-                  .unionByName(matched_months).distinct())
-        month_list = [r[0] for r in months.collect()]
-        top = stored.agg(F.max("reading_id")).first()[0] or 0
-        affected = stored.where(F.col("src_month").isin(month_list))
-        merged = M.upsert_readings(affected, batch, top + 1)
-        laid_out = merged.repartition("src_month").sortWithinPartitions("station_id", "ts_utc")
-        storage.write_parquet(laid_out, staging, ["src_month"])
-    staged = spark.read.schema(SCHEMAS["noise_reading"]).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("src_month").parquet(table.path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    key = ["station_id", "ts_utc"]
+    order = ["src_month", *key]
+    span = batch.agg(F.min("ts_utc").alias("lo"), F.max("ts_utc").alias("hi")).first()
+    in_span = stored.where(F.col("ts_utc").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    months = [r[0] for r in batch.select(TS.source_month("ts_utc").alias("src_month")).unionByName(
+        in_span.join(batch.select(*key), key, "left_semi").select("src_month")).distinct().collect()]
+    touched = F.coalesce(F.col("src_month").isin([m for m in months if m is not None]), F.lit(None in months))
+    top = stored.agg(F.max("reading_id")).first()[0] or 0
+    merged, rest = M.upsert_readings(stored.where(touched), batch, top + 1), stored.where(~touched).select(*M.READING_COLUMNS)
+    if by_month:
+        laid_out = merged.repartitionByRange(*order).unionByName(rest)
+    else:
+        laid_out = merged.unionByName(rest).repartitionByRange(*order)
+    storage.write_parquet(laid_out.sortWithinPartitions(*order), path, ["src_month"])
+    return stored.sparkSession.read.schema(SCHEMAS["noise_reading"]).parquet(path)
 
 
 class Ingest:
@@ -106,21 +86,27 @@ class Ingest:
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.now = now
-        listing = files if files is not None else self.tables.workbook_files
-        landed = listing.agg(F.count("*"), F.sum(F.xxhash64("path", "size_bytes", "modified_at") % (1 << 40))).first()
-        self.folder = folder or storage.stable_folder(
-            spark, "ingest", tables=tables_dir, now=now, landed=list(landed))  # new workbooks make a new run
-        self.loads = LD.Loads(cells if cells is not None else self.tables.sheet_cells,
-                              listing, landing_dir)
+        self.landing_dir = landing_dir
+        self.listing = files if files is not None else self.tables.workbook_files
+        self._cells = cells
+        if folder is None:  # new workbooks or changed tables make a new run
+            landed = self.listing.agg(
+                F.count("*"), F.sum(F.xxhash64("path", "size_bytes", "modified_at") % (1 << 40))).first()
+            changed = [storage.modified_at(spark, table_path(tables_dir, name)) for name in STORED]
+            folder = storage.stable_folder(spark, "ingest", tables=tables_dir, now=now, landed=list(landed), changed=changed)
+        self.folder = folder
+
+    def cells(self) -> DataFrame:
+        """Every cell of the landed workbooks."""
+        return self._cells if self._cells is not None else self.tables.sheet_cells
+
+    @cached_property
+    def loads(self) -> LD.Loads:
+        return LD.Loads(self.cells(), self.listing, self.landing_dir)
 
     def out(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def done(self, step: str) -> bool:
-        return storage.exists(self.spark, self.out(f"_steps/{step}"))
-
-    def mark(self, step: str) -> None:
-        storage.write_text(self.spark, self.out(f"_steps/{step}"), "done\n")
+        """Where an output goes; stored tables keep their place in a tables directory."""
+        return table_path(self.folder, name) if name in SCHEMAS else f"{self.folder}/{name}"
 
     # -- steps -------------------------------------------------------------
 
@@ -144,6 +130,7 @@ class Ingest:
             names = LD.candidate_names(self.loaded_hours(), self.loaded_day_night())
             registered = ST.register_stations(self.tables.stations, names)
             placed = ST.update_coordinates(registered, self.tables.station_coords)
+            storage.write_parquet(self.tables.station_coords.coalesce(1), self.out("station_coords"))
             storage.write_parquet(placed.coalesce(1), path)
         return self.spark.read.schema(SCHEMAS["stations"]).parquet(path)
 
@@ -152,23 +139,23 @@ class Ingest:
         return LD.resolve(batch, self.stations()).select("station_id", "ts_utc", "db_level", "part_of_day")
 
     def readings(self) -> DataFrame:
-        table = ReadingsTable(self.spark, self.out("readings"))
-        if not self.done("readings"):
-            if not table.exists():
-                table.create_from(self.tables.noise_reading)
-            merge_readings(table, self.reading_batch(), self.out("readings_staged"))
-            self.mark("readings")
-        return table.read()
+        path = self.out("noise_reading")
+        if not storage.is_complete(self.spark, path):
+            stored = table_path(self.tables.dir, "noise_reading")
+            batch = storage.materialize(self.reading_batch(), self.out("reading_batch"), reuse=True)
+            write_merged_readings(self.tables.noise_reading, batch, path,
+                                  by_month=storage.is_partitioned(self.spark, stored, "src_month"))
+        return self.spark.read.schema(SCHEMAS["noise_reading"]).parquet(path)
 
     def hourly(self) -> DataFrame:
-        path = self.out("hourly")
+        path = self.out("noise_level_h")
         if not storage.is_complete(self.spark, path):
             refreshed = M.refresh_hourly(self.tables.noise_level_h, self.readings(), self.now)
             storage.write_parquet(refreshed, path)
         return self.spark.read.schema(SCHEMAS["noise_level_h"]).parquet(path)
 
     def daily(self) -> DataFrame:
-        path = self.out("daily")
+        path = self.out("noise_level_d")
         if not storage.is_complete(self.spark, path):
             batch = LD.resolve(LD.day_night_batch(self.loaded_day_night()), self.stations())
             merged = M.upsert_daily(self.tables.noise_level_d, batch, self.now)
@@ -184,6 +171,25 @@ class Ingest:
         return self.status()
 
 
+class FolderIngest(Ingest):
+    """An ingest of the ``.xlsx`` files directly inside a landing folder.
+
+    Where workbooks disagree, the one whose file name sorts last wins.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, landing: str, now: dt.datetime = LOAD_TIME,
+                 folder: str | None = None):
+        self.landing = landing
+        name = F.concat(F.lit("raw/"), "file_name")
+        super().__init__(spark, tables_dir, now, folder, "raw", WB.workbook_files(spark, landing).withColumn("path", name))
+
+    def cells(self) -> DataFrame:
+        """Cells read from the files, which are decoded once."""
+        name = F.concat(F.lit("raw/"), F.element_at(F.split("file", "/"), -1))
+        return storage.materialize(WB.workbook_cells(self.spark, self.landing).withColumn("file", name),
+                                   self.out("decoded_cells"), reuse=True)
+
+
 def ingest_workbooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed workbook; one row per kept workbook with its outcome."""
     return Ingest(spark, tables_dir).run()
@@ -193,6 +199,14 @@ def ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume (or run) the ingest of a tables directory and return the final
     readings table.  Started again after a stop, it continues from the last
     complete step and ends with the same tables as one uninterrupted run."""
-    ing = Ingest(spark, tables_dir, folder=storage.stable_folder(spark, "ingest_restart", tables=tables_dir))
+    ing = Ingest(spark, tables_dir)
     ing.run()
     return ing.readings().select("station_id", "ts_utc", "db_level", "part_of_day", "src_month")
+
+
+def ingest_folder(spark: SparkSession, tables_dir: str, landing: str) -> str:
+    """Load a folder of workbooks onto the tables in ``tables_dir``, which stay as
+    they are; returns the tables directory that holds the result."""
+    ing = FolderIngest(spark, tables_dir, landing)
+    ing.run()
+    return ing.folder

@@ -9,9 +9,7 @@ Rules kept by every writer here:
 * a table is never overwritten while the same job reads it: merged results are
   written to a new folder and read back from there;
 * a folder counts as written only once its ``_SUCCESS`` marker exists, so a
-  job that stopped half way is detected and the folder is written again;
-* rewriting only some partitions uses Spark's dynamic partition overwrite from
-  a staged copy, so untouched partitions keep their files.
+  job that stopped half way is detected and the folder is written again.
 """
 
 from __future__ import annotations
@@ -43,6 +41,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in epoch milliseconds; None if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else None
+
+
+def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a stored dataset is laid out in folders by ``column``."""
+    fs, hpath = _hadoop_path(spark, f"{path}/{column}=*")
+    return bool(fs.globStatus(hpath))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file atomically (write, then rename)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -123,22 +133,3 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
         write_parquet(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else \
         spark.read.parquet(path).select(*df.columns)
-
-
-def replace_partitions(df: DataFrame, table_path: str, partition_by: list[str],
-                       staging_path: str) -> None:
-    """Rewrite only the partitions of ``table_path`` that ``df`` holds.
-
-    ``df`` may read the table itself, so it is first staged to
-    ``staging_path``; the staged copy then replaces the matching partitions
-    through dynamic partition overwrite, leaving every other partition as is.
-    """
-    spark = df.sparkSession
-    write_parquet(df, staging_path, partition_by)
-    staged = spark.read.parquet(staging_path).select(*df.columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

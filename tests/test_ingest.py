@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from noisegrid import storage
-from noisegrid.plans.ingest import Ingest, Interrupted
-from noisegrid.plans import maintenance
+from noisegrid.operators import loads
+from noisegrid.plans import maintenance, reports
+from noisegrid.plans.ingest import Ingest, Interrupted, ingest_folder, write_merged_readings
+from noisegrid.sinks import xlsx
+from noisegrid.sources.tables import SCHEMAS, Tables, read_table
 
 KEY_COLS = ["station_id", "ts_utc", "db_level", "part_of_day", "src_month"]
 
@@ -52,3 +58,62 @@ def test_touched_refresh_equals_full_refresh_on_touched_hours(spark, small_dir):
     fresh = touched.where(F.col("updated_at").isNotNull() & (F.col("updated_at") == F.lit("2026-01-10 00:00:00").cast("timestamp_ntz")))
     for r in fresh.collect():
         assert full[(r.station_id, r.ts_hour_kst)] == (r.n_samples, r.laeq)
+
+
+def _land(cells, folder, paths):
+    folder.mkdir()
+    for path in paths:
+        own = [r for r in cells if r.file == path]
+        sheets = [(s, xlsx.grid_xml((r.row_idx, r.col_idx, r.value) for r in own if r.sheet == s))
+                  for s in sorted({r.sheet for r in own})]
+        (folder / path.rsplit("/", 1)[-1]).write_bytes(xlsx.pack(sheets))
+
+
+def _named(spark, folder):
+    names = read_table(spark, folder, "stations").select("station_id", "name")
+    return _rows(read_table(spark, folder, "noise_reading").join(names, "station_id", "left"), ["name", *KEY_COLS[1:]])
+
+
+def test_two_loads_of_files_equal_one_load_of_all(spark, small_dir, tmp_path):
+    whole = Ingest(spark, small_dir, folder=storage.run_folder(spark, "test_whole"))
+    files = sorted(r.file for r in whole.run().collect())
+    cells = Tables(spark, small_dir).sheet_cells.collect()
+    _land(cells, tmp_path / "first", files[:len(files) // 2])
+    _land(cells, tmp_path / "second", files[len(files) // 2:])
+    once = ingest_folder(spark, small_dir, str(tmp_path / "first"))
+    twice = ingest_folder(spark, once, str(tmp_path / "second"))
+    assert _named(spark, twice) == _named(spark, whole.folder)
+    assert _named(spark, once) != _named(spark, twice)
+    assert reports.day_peak_job(spark, twice).count() > 0
+
+
+def test_new_workbook_makes_a_new_run_and_a_finished_run_is_not_parsed_again(spark, small_dir, tmp_path, monkeypatch):
+    files = sorted(r.file for r in Ingest(spark, small_dir).run().collect())
+    cells = Tables(spark, small_dir).sheet_cells.collect()
+    _land(cells, tmp_path / "landing", files[:1])
+    first = ingest_folder(spark, small_dir, str(tmp_path / "landing"))
+    parsed = []
+    monkeypatch.setattr(loads, "Loads", lambda *a: parsed.append(a))
+    assert ingest_folder(spark, small_dir, str(tmp_path / "landing")) == first and not parsed
+    monkeypatch.undo()
+    _land(cells, tmp_path / "more", files[1:2])
+    for file in (tmp_path / "more").iterdir():
+        (tmp_path / "landing" / file.name).write_bytes(file.read_bytes())
+    second = ingest_folder(spark, small_dir, str(tmp_path / "landing"))
+    assert second != first and spark.read.parquet(f"{second}/status").count() == 2
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_merge_moves_a_row_out_of_a_wrong_month_without_leaving_a_copy(spark, tmp_path, by_month):
+    at = lambda month: dt.datetime(2025, month, 3, 12, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame(
+        [(1, 1, at(2), Decimal("50.00"), "day", dt.date(2024, 7, 1)),  # labelled with a wrong month
+         (2, 1, at(3), Decimal("51.00"), "day", dt.date(2025, 3, 1)),
+         (3, 1, at(4), Decimal("52.00"), "day", None)], SCHEMAS["noise_reading"])
+    batch = spark.createDataFrame([(1, at(2), Decimal("60.00"), "day"), (1, at(5), Decimal("61.00"), "day")],
+                                  "station_id long, ts_utc timestamp, db_level decimal(5,2), part_of_day string")
+    merged = write_merged_readings(stored, batch, str(tmp_path / "merged"), by_month)
+    found = {r.ts_utc.month: (r.db_level, r.src_month) for r in merged.collect()}
+    assert merged.count() == 4 and found == {
+        2: (Decimal("60.00"), dt.date(2025, 2, 1)), 3: (Decimal("51.00"), dt.date(2025, 3, 1)),
+        4: (Decimal("52.00"), None), 5: (Decimal("61.00"), dt.date(2025, 5, 1))}
