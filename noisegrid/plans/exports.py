@@ -7,15 +7,19 @@ and files instead of one; files of a station are written in key order.  A
 station without rows still gets an output: an empty file that carries the
 report's columns.
 
-``station_workbooks`` encodes the same reports as spreadsheet workbooks, one per
-report and station, with a header row and a new sheet at Excel's row limit.
+``csv_reports`` writes the same reports as CSV, and ``station_workbooks`` encodes
+them as spreadsheet workbooks, one per report and station, with a header row and
+a new sheet at Excel's row limit.
 Sheets are built in parallel (one task per sheet), then packed per station.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,16 +78,15 @@ BUILDERS = {"readings": readings_report, "hourly": hourly_report, "daily": daily
 def write_station_outputs(report: DataFrame, stations: DataFrame, path: str, order: list[str]) -> None:
     """One Parquet folder per station name, rows in ``order`` within it."""
     spark = report.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    laid_out = report.repartitionByRange(parts, "name", *order).sortWithinPartitions("name", *order)
+    laid_out = report.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
     storage.write_parquet(laid_out, path, ["name"])
-    present = report.select("name").distinct()
-    empty = stations.select("name").distinct().join(present, "name", "left_anti")
+    # Stations without rows: a copy of one empty file that still carries the columns.
     data_schema = T.StructType([f for f in report.schema.fields if f.name != "name"])
-    # Stations without rows: an empty file that still carries the columns.
-    for row in empty.toLocalIterator():
+    storage.write_parquet(spark.createDataFrame([], data_schema).coalesce(1), f"{path}-without-rows")
+    for row in stations.select("name").distinct().toLocalIterator():
         folder = f"{path}/name={_escape(row['name'])}"
-        spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
+        if not storage.exists(spark, folder):
+            storage.copy_folder(spark, f"{path}-without-rows", folder)
 
 
 def _escape(value: str) -> str:
@@ -104,29 +107,28 @@ def read_station_outputs(spark: SparkSession, path: str, report: DataFrame) -> D
     return df.select(*report.columns)
 
 
-def export(spark: SparkSession, tables_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def export(t: Tables, kind: str, folder: str | None = None) -> DataFrame:
     cols, order = REPORTS[kind]
     report = BUILDERS[kind](t).select(*cols)
-    path = (folder or storage.run_folder(spark, f"export_{kind}")) + f"/{kind}"
+    path = (folder or storage.run_folder(t.spark, f"export_{kind}")) + f"/{kind}"
     write_station_outputs(report, t.stations, path, order)
-    return read_station_outputs(spark, path, report)
+    return read_station_outputs(t.spark, path, report)
 
 
 def export_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export(spark, tables_dir, "readings")
+    return export(Tables(spark, tables_dir), "readings")
 
 
 def export_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export(spark, tables_dir, "hourly")
+    return export(Tables(spark, tables_dir), "hourly")
 
 
 def export_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export(spark, tables_dir, "daily")
+    return export(Tables(spark, tables_dir), "daily")
 
 
 def export_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export(spark, tables_dir, "peaks")
+    return export(Tables(spark, tables_dir), "peaks")
 
 
 def report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     counts = []
     for kind in REPORTS:
-        out = export(spark, tables_dir, kind, folder)
+        out = export(t, kind, folder)
         n = out.groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"))
         counts.append(t.stations.select("name").distinct().join(n, "name", "left")
                       .select(F.lit(kind).alias("report"), "name",
@@ -147,6 +149,77 @@ def report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.materialize(result.coalesce(1), f"{folder}/counts")
 
 
+# -- CSV -----------------------------------------------------------------------
+
+def _time_text(c: str, always_micros: bool):
+    """A zoneless time as text, with six decimals or, if allowed, none for whole seconds."""
+    text = F.col(c).cast("string")
+    whole = F.concat(text, F.lit(".000000")) if always_micros else text
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(whole)
+
+
+def csv_record(report: DataFrame, columns: list[str]):
+    """A row as one CSV record: null is nothing, empty text a pair of quotes."""
+    fields = []
+    for c in columns:
+        kind = report.schema[c].dataType
+        text = _time_text(c, True) if isinstance(kind, T.TimestampNTZType) else F.col(c).cast("string")
+        if isinstance(kind, T.StringType):
+            quoted = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when((F.col(c) == "") | F.col(c).rlike('[,"\\r\\n]'), quoted).otherwise(text)
+        fields += [F.lit(","), F.coalesce(text, F.lit(""))]
+    return F.concat(*fields[1:])
+
+
+def _headed(header: str):
+    """Puts ``header`` before the first record of each station in a task's sorted rows.
+    Rows without a record only make sure that their station gets a header."""
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, place = None, 0
+        for batch in batches:
+            names, places, out = [], [], []
+            for name, record in zip(batch["name"].to_pylist(), batch["record"].to_pylist()):
+                for line in ([header] if name != last else []) + ([record] if record is not None else []):
+                    names.append(name)
+                    places.append(place)
+                    out.append(line)
+                    place += 1
+                last = name
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(places, pa.int64()), pa.array(out, pa.string())],
+                ["name", "place", "line"])
+    return lines
+
+
+def write_csv_outputs(records: DataFrame, stations: DataFrame, path: str, order: list[str], header: str) -> None:
+    """One folder of CSV files per station name. Every file starts with ``header``, and the
+    files of a station follow each other in ``order``."""
+    rows = records.unionByName(stations.select("name").distinct(), allowMissingColumns=True)
+    laid_out = rows.repartitionByRange("name", *order).sortWithinPartitions("name", *order)
+    lines = laid_out.select("name", "record").mapInArrow(_headed(header), "name string, place long, line string")
+    # A name that can't be null spares Spark a sort of its own, which would not keep the places.
+    (lines.withColumn("name", F.coalesce("name", F.lit(""))).sortWithinPartitions("name", "place")
+     .select("name", "line").write.mode("overwrite").partitionBy("name").text(path))
+
+
+def csv_reports(t: Tables, folder: str) -> DataFrame:
+    """All four reports as CSV files ``<folder>/<report>/name=<station>/``, from one snapshot.
+
+    Returns one row per data record: ``report``, ``name`` and ``record``."""
+    out = None
+    for kind, (cols, order) in REPORTS.items():
+        report, columns = BUILDERS[kind](t).select(*cols), [c for c in cols if c != "name"]
+        records = report.select("name", *order, csv_record(report, columns).alias("record"))
+        write_csv_outputs(records, t.stations, f"{folder}/{kind}", order, ",".join(columns))
+        part = records.select(F.lit(kind).alias("report"), "name", "record")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def csv_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_reports(Tables(spark, tables_dir), storage.run_folder(spark, "csv_reports"))
+
+
 # -- workbooks -----------------------------------------------------------------
 
 # Row digests are summed modulo this prime, so the sum cannot overflow.
@@ -155,17 +228,17 @@ SHEET_PARTS = "report string, name string, sheet_no long, n_rows long, xml binar
 WORKBOOKS = "report string, name string, n_rows long, n_sheets int, content binary"
 
 
-def _ranked(report: DataFrame, order: list[str]) -> DataFrame:
+def _ranked(report: DataFrame, order: list[str], folder: str) -> DataFrame:
     """Rows numbered from 0 within each station in ``order``, without putting a
-    station in one task: a global range-partitioned sort, Spark's
-    ``zipWithIndex`` over it, then each station's first index subtracted."""
-    spark = report.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ordered = report.repartitionByRange(parts, "name", *order).sortWithinPartitions("name", *order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_idx", T.LongType())])
-    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])), schema)
-    first = indexed.groupBy("name").agg(F.min("_idx").alias("_first"))
-    return indexed.join(first, "name").withColumn("_rank", F.col("_idx") - F.col("_first"))
+    station in one task: rows are written in ranges of (station, order), numbered
+    within each range, and moved on by the sizes of the station's earlier ranges."""
+    laid_out = report.repartitionByRange("name", *order).withColumn("_range", F.spark_partition_id())
+    laid_out = storage.materialize(laid_out, folder)
+    earlier = Window.partitionBy("name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = (laid_out.groupBy("name", "_range").count()
+             .select("name", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first")))
+    within = F.row_number().over(Window.partitionBy("name", "_range").orderBy(*order))
+    return laid_out.join(first, ["name", "_range"]).withColumn("_rank", F.col("_first") + within - 1)
 
 
 def _plain(v, integral: bool):
@@ -199,11 +272,11 @@ def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
                          "content": [xlsx.pack(sheets)]})
 
 
-def workbooks_of(report: DataFrame, stations: DataFrame, kind: str, order: list[str]) -> DataFrame:
-    """One workbook per station of ``stations`` for a report."""
+def workbooks_of(report: DataFrame, stations: DataFrame, kind: str, order: list[str], folder: str) -> DataFrame:
+    """One workbook per station of ``stations`` for a report; ``folder`` takes its numbered rows."""
     ship_package(report.sparkSession)
     columns = [c for c in report.columns if c != "name"]
-    ranked = _ranked(report, order).withColumn("_sheet", F.floor(F.col("_rank") / F.lit(xlsx.MAX_DATA_ROWS)))
+    ranked = _ranked(report, order, folder).withColumn("_sheet", F.floor(F.col("_rank") / F.lit(xlsx.MAX_DATA_ROWS)))
     empty = (stations.select("name").distinct().join(report.select("name").distinct(), "name", "left_anti")
              .select("name", *[F.lit(None).cast(report.schema[c].dataType).alias(c) for c in columns],
                      F.lit(None).cast("long").alias("_rank"), F.lit(0).cast("long").alias("_sheet")))
@@ -224,13 +297,12 @@ def _write_files(pdf_iter, folder: str):
         yield pdf[["report", "name"]]
 
 
-def station_workbooks(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+def station_workbooks(t: Tables, folder: str) -> DataFrame:
     """Workbooks of all four reports, kept as a table and written as files
     ``<folder>/files/<report>/<station>.xlsx`` by the executors."""
-    t = Tables(spark, tables_dir)
     books = None
     for kind, (cols, order) in REPORTS.items():
-        b = workbooks_of(BUILDERS[kind](t).select(*cols), t.stations, kind, order)
+        b = workbooks_of(BUILDERS[kind](t).select(*cols), t.stations, kind, order, f"{folder}/rows/{kind}")
         books = b if books is None else books.unionByName(b)
     table = storage.materialize(books, f"{folder}/workbooks")
     files = f"{folder}/files"
@@ -239,7 +311,7 @@ def station_workbooks(spark: SparkSession, tables_dir: str, folder: str) -> Data
 
 
 def station_workbooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_workbooks(spark, tables_dir, storage.run_folder(spark, "station_workbooks"))
+    return station_workbooks(Tables(spark, tables_dir), storage.run_folder(spark, "station_workbooks"))
 
 
 def workbook_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,8 +319,8 @@ def workbook_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the report it encodes: row counts and an order-insensitive digest of the
     rows (as text), per report and station."""
     folder = storage.run_folder(spark, "workbook_roundtrip")
-    books = station_workbooks(spark, tables_dir, folder)
     t = Tables(spark, tables_dir)
+    books = station_workbooks(t, folder)
     read = []
     for kind, (cols, _) in REPORTS.items():
         cells = WB.workbook_cells(spark, f"{folder}/files/{kind}")
@@ -265,11 +337,10 @@ def workbook_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         text = F.concat_ws("|", *[F.coalesce(_cell_text(report, c), F.lit("")) for c in cols if c != "name"])
         want = (report.groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"),
                                           F.sum(F.pmod(F.xxhash64(text), F.lit(DIGEST_MOD))).alias("h_rows")))
-        file_name = F.element_at(F.split(F.col("file"), "/"), -1)
-        got = got.withColumn("_file", file_name)
-        names = (books.where(F.col("report") == kind).select("name")
-                 .withColumn("_file", F.concat(F.col("name"), F.lit(".xlsx"))))
-        cmp = (names.join(got, "_file", "left").join(want, "name", "left")
+        file_name = F.regexp_extract("file", r"([^/]*)\.xlsx$", 1)
+        got = got.withColumn("name", F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))))
+        names = books.where(F.col("report") == kind).select("name")
+        cmp = (names.join(got, "name", "left").join(want, "name", "left")
                .select(F.lit(kind).alias("report"), "name",
                        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                        F.coalesce("n_read", F.lit(0)).alias("n_read"),
@@ -287,9 +358,7 @@ def _cell_text(report: DataFrame, c: str):
     microseconds only when there are any."""
     dtype = report.schema[c].dataType
     if isinstance(dtype, T.TimestampNTZType):
-        whole = F.unix_micros(F.col(c).cast("timestamp")) % 1_000_000 == 0
-        return F.when(whole, F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")).otherwise(
-            F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        return _time_text(c, False)
     return F.col(c).cast("string")
 
 

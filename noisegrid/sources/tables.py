@@ -82,7 +82,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the stored tables of one tables directory."""
+    """Lazy accessors for the stored tables of one tables directory.
+
+    The files of a table are listed when it is first used, so all that is built from one
+    object sees the same rows, even if a load adds files meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -90,5 +94,6 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.dir, name)
+            setattr(self, name, read_table(self.spark, self.dir, name))
+            return self.__dict__[name]
         raise AttributeError(name)

@@ -53,6 +53,14 @@ def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
     return bool(fs.globStatus(hpath))
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new path of the same file system."""
+    fs, src = _hadoop_path(spark, source)
+    _, dst = _hadoop_path(spark, target)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, src, fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file atomically (write, then rename)."""
     fs, hpath = _hadoop_path(spark, path)
