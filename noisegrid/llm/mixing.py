@@ -3,48 +3,122 @@
 Documents needn't belong to one domain: a classifier fitted on a labelled table gives the
 probability of each domain, and a document adds its tokens to every domain by that share.
 Rates per document follow from least squares with a lower bound, by projected gradient steps
-over the distributed table; only one sum per domain reaches the driver in each step.
+over the distributed table; only one sum per domain and partition reaches the driver in each step.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noisegrid.llm.common import saved
 from noisegrid.llm.word_model import fit
 
+#: Largest difference between a domain's share of the tokens and its weight that counts as met.
+NEAR = 1e-4
+
+
+def rates_after(pushes: np.ndarray, pulls: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rates after all steps so far, and the point ahead of them where the next gap is taken.
+
+    Every rate starts at 1 (or ``least``, if that is more) and is brought back to ``least``
+    whenever a step takes it below. ``pulls`` has a row per document; ``pushes`` has a row per
+    step: how far ahead of the rates its successor looks, then the step along ``pulls``.
+    """
+    rate = ahead = np.full(len(pulls), max(1.0, least))
+    for step in pushes:
+        after = np.maximum(least, ahead + pulls @ step[1:])
+        rate, ahead = after, np.maximum(least, after + step[0] * (after - rate))
+    return rate, ahead
+
+
+def solved(rows: DataFrame, weights: np.ndarray, least: float, total: float | None, steps: int) -> tuple[Callable, float]:
+    """Find rates of ``rows`` (``n_tokens``, ``shares``) by projected gradient steps.
+
+    Returns a function from shares (a row per document) to rates, and the largest difference
+    that is left between a domain's part of the tokens and its weight (or, with ``total``,
+    between its tokens and those asked for, as a part of ``total``).
+    """
+    def pulls(shares: np.ndarray) -> np.ndarray:
+        # without a total, a domain's surplus over its weight is what has to vanish
+        return shares if total is not None else shares - shares.sum(1, keepdims=True) * weights
+
+    def summed(value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum of ``value(tokens, shares)`` over all batches."""
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = 0.0
+            for batch in batches:
+                if batch.num_rows:
+                    found = found + value(batch["n_tokens"].to_numpy().astype(float), matrix(batch["shares"], len(weights)))
+            if isinstance(found, np.ndarray):
+                yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["part"])
+
+        got = rows.select("n_tokens", "shares").mapInArrow(parts, "part binary").collect()
+        return np.sum([np.frombuffer(r.part) for r in got], axis=0) if got else np.zeros(1)
+
+    n = len(weights)
+    goal = weights * total if total is not None else np.zeros(n)
+    bend = summed(lambda t, s: (pulls(s).T @ (pulls(s) * t[:, None])).ravel())
+    scale = np.linalg.pinv(bend.reshape(n, n), rcond=1e-9, hermitian=True) if bend.any() else np.zeros((n, n))
+    pushes, pace, last = np.zeros((0, n + 1)), 1.0, np.inf
+    while True:
+        def now(t: np.ndarray, s: np.ndarray, pushes: np.ndarray = pushes) -> np.ndarray:
+            rate, ahead = rates_after(pushes, pulls(s), least)
+            return np.concatenate([(t * rate) @ pulls(s), (t * ahead) @ pulls(s), [(t * rate) @ s.sum(1)]])
+
+        got = summed(now)
+        if len(got) == 1:
+            break
+        gap, ahead, tokens = goal - got[:n], goal - got[n:-1], total if total is not None else got[-1]
+        left, size = float(np.abs(gap).max() / max(1.0, tokens)), float(gap @ scale @ gap)
+        if left <= NEAR or len(pushes) == steps:
+            return lambda s: rates_after(pushes, pulls(s), least)[0], left
+        if size > last:  # went too far ahead: gather speed anew
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        pushes = np.vstack([pushes, [(pace - 1) / faster, *(scale @ ahead)]])
+        pace, last = faster, size
+    return lambda s: rates_after(pushes, pulls(s), least)[0], 0.0
+
+
+def matrix(shares: pa.Array, domains: int) -> np.ndarray:
+    return shares.flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
+
 
 def rates(docs: DataFrame, labels: DataFrame, label: str, share: float, least: float = 0.0,
-          total: float | None = None, steps: int = 60) -> DataFrame:
+          total: float | None = None, steps: int = 200) -> DataFrame:
     """Rates at which documents meet target shares of two domains, label 1 and label 0.
 
     ``share`` is the part of all expected tokens that domain 1 shall have; ``total`` is the
-    number of tokens asked for, by default the smallest that lets neither domain shrink.
+    number of tokens asked for, by default whatever number the shares can be met with.
     ``least`` is the lowest rate a document may get. Reads ``doc_id`` and ``text``.
 
     Returns one row per document: ``doc_id``, ``n_tokens``, ``domain_1`` (probability),
-    ``rate`` and ``copies``, a whole number that is the rate on average.
+    ``rate``, ``copies``, a whole number that is the rate on average, and ``gap``, by how much
+    the shares of all documents together miss their targets at most (the same in every row).
+    A gap that is left because no rates can close it is also given as a warning.
     """
     other = labels.select("doc_id", (1 - F.col(label)).alias("rare"))
     model = fit(docs, other, "rare")
-    rows = saved(model.scores(docs).select("doc_id", F.col("n_words").alias("n_tokens"), (1 - F.col("score")).alias("domain_1")))
-    p, t, rate = F.col("domain_1"), F.col("n_tokens"), F.lit(1.0)
-    sums = [F.sum(t * x).cast("double") for x in (p * p, p * (1 - p), (1 - p) * (1 - p), p, 1 - p)]
-    aa, ab, bb, one, zero = (x or 0.0 for x in rows.agg(*sums).first())
-    goal = np.array([share, 1 - share]) * (total if total is not None else max(one / share, zero / (1 - share)))
-    scale = np.linalg.pinv(np.array([[aa, ab], [ab, bb]]) + 1e-9 * (aa + bb) * np.eye(2)) if aa + bb else np.zeros((2, 2))
-    push = np.zeros(2)  # while no rate meets its bound, steps along the gradient just add up
-    for _ in range(steps):
-        rate = F.greatest(F.lit(float(least)), 1 + p * float(push[0]) + (1 - p) * float(push[1]))
-        got = rows.agg(F.sum(t * rate * p), F.sum(t * rate * (1 - p))).first()
-        gap = goal - np.array([x or 0.0 for x in got])
-        if np.abs(gap).max() <= 1e-4 * max(1.0, goal.sum()):
-            break
-        push = push + scale @ gap
+    rows = saved(model.scores(docs).select("doc_id", F.col("n_words").alias("n_tokens"), F.array(1 - F.col("score"), "score").alias("shares")))
+    rate_of, gap = solved(rows, np.array([share, 1 - share]), least, total, steps)
+    if gap > NEAR:
+        warnings.warn(f"domains miss their share of the tokens by up to {gap:.4f}", stacklevel=2)
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array(rate_of(matrix(batch["shares"], 2)), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "rate"])
+
     chance = (F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << 20)) + 0.5) / (1 << 20)
-    return rows.select("doc_id", "n_tokens", "domain_1", rate.alias("rate"), F.floor(rate + chance).cast("int").alias("copies"))
+    return (rows.mapInArrow(rated, "doc_id long, n_tokens long, shares array<double>, rate double")
+            .select("doc_id", "n_tokens", F.col("shares")[0].alias("domain_1"), "rate",
+                    F.floor(F.col("rate") + chance).cast("int").alias("copies"), F.lit(gap).alias("gap")))
 
 
 def mixed(docs: DataFrame, labels: DataFrame, label: str, share: float, least: float = 1.0) -> DataFrame:
