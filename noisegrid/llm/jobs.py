@@ -72,8 +72,10 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixing_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often to take each document so that nine tenths of all tokens are of good quality."""
-    return mixing.rates(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), "quality", share=0.9)
+    """How often to take each document so that every source holds the same share of all tokens."""
+    docs = table(spark, tables_dir, "documents")
+    sources = [r.source for r in docs.where("source is not null").select("source").distinct().orderBy("source").collect()]
+    return mixing.rates(docs, docs, "source", dict.fromkeys(sources, 1.0))
 
 
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Documents needn't belong to one domain: a classifier fitted on a labelled table gives the
 probability of each domain, and a document adds its tokens to every domain by that share.
+Where a document's domain is recorded, it belongs to that one alone.
 Rates per document follow from least squares with a lower bound, by projected gradient steps
 over the distributed table; only one sum per domain and partition reaches the driver in each step.
 """
@@ -9,7 +10,7 @@ over the distributed table; only one sum per domain and partition reaches the dr
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noisegrid.llm.common import saved
-from noisegrid.llm.word_model import fit
+from noisegrid.llm.word_model import DomainModel, WordModel, fit_domains
 
 #: Largest difference between a domain's share of the tokens and its weight that counts as met.
 NEAR = 1e-4
@@ -90,43 +91,53 @@ def matrix(shares: pa.Array, domains: int) -> np.ndarray:
     return shares.flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
 
 
-def rates(docs: DataFrame, labels: DataFrame, label: str, share: float, least: float = 0.0,
+def rates(docs: DataFrame, labels: DataFrame, label: str, weights: Mapping, least: float = 0.0,
           total: float | None = None, steps: int = 200) -> DataFrame:
-    """Rates at which documents meet target shares of two domains, label 1 and label 0.
-
-    ``share`` is the part of all expected tokens that domain 1 shall have; ``total`` is the
-    number of tokens asked for, by default whatever number the shares can be met with.
-    ``least`` is the lowest rate a document may get. Reads ``doc_id`` and ``text``.
-
-    Returns one row per document: ``doc_id``, ``n_tokens``, ``domain_1`` (probability),
-    ``rate``, ``copies``, a whole number that is the rate on average, and ``gap``, by how much
-    the shares of all documents together miss their targets at most (the same in every row).
+    """Rates at which documents meet the target shares of any number of domains.
+
+    ``weights`` has the domains, which are values of ``label``, and how their tokens shall
+    relate; ``total`` is the number of tokens asked for, by default whatever number the shares
+    can be met with. ``least`` is the lowest rate a document may get. Reads ``doc_id``, ``text``
+    and, if ``docs`` has it, ``label``: documents with a value there belong to that domain alone,
+    and to none if it has no weight; then they keep their rate and don't count. The domains of
+    all others are estimated from their text, as learned from ``labels`` (``doc_id``, ``label``).
+
+    Returns one row per document: ``doc_id``, ``n_tokens``, ``shares`` (probability of each domain,
+    in the order of ``weights``), ``rate``, ``copies``, a whole number that is the rate on average,
+    and ``gap``, by how much the shares of all documents together miss their targets at most (the same in every row).
     A gap that is left because no rates can close it is also given as a warning.
     """
-    other = labels.select("doc_id", (1 - F.col(label)).alias("rare"))
-    model = fit(docs, other, "rare")
-    rows = saved(model.scores(docs).select("doc_id", F.col("n_words").alias("n_tokens"), F.array(1 - F.col("score"), "score").alias("shares")))
-    rate_of, gap = solved(rows, np.array([share, 1 - share]), least, total, steps)
+    domains, parts = list(weights), np.array(list(weights.values()), float)
+    recorded = F.col(label) if label in docs.columns else F.lit(None).cast(labels.schema[label].dataType)
+    marked = docs.select("doc_id", "text", recorded.alias("domain"))
+    if label in docs.columns and marked.where("domain is null").isEmpty():
+        model = DomainModel((WordModel(0.0, {}),) * (len(domains) - 1), 0)  # nothing to estimate
+    else:
+        model = fit_domains(docs, labels, label, domains)
+    alone = F.transform(F.array(*map(F.lit, domains)), lambda d: (d == F.col("domain")).cast("double"))
+    rows = saved(model.shares(marked, "domain").select(
+        "doc_id", F.col("n_words").alias("n_tokens"), F.when(F.col("domain").isNull(), F.col("shares")).otherwise(alone).alias("shares")))
+    rate_of, gap = solved(rows, parts / parts.sum(), least, total, steps)
     if gap > NEAR:
         warnings.warn(f"domains miss their share of the tokens by up to {gap:.4f}", stacklevel=2)
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(rate_of(matrix(batch["shares"], 2)), pa.float64())
+            found = pa.array(rate_of(matrix(batch["shares"], len(domains))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "rate"])
 
     chance = (F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << 20)) + 0.5) / (1 << 20)
     return (rows.mapInArrow(rated, "doc_id long, n_tokens long, shares array<double>, rate double")
-            .select("doc_id", "n_tokens", F.col("shares")[0].alias("domain_1"), "rate",
+            .select("doc_id", "n_tokens", "shares", "rate",
                     F.floor(F.col("rate") + chance).cast("int").alias("copies"), F.lit(gap).alias("gap")))
 
 
-def mixed(docs: DataFrame, labels: DataFrame, label: str, share: float, least: float = 1.0) -> DataFrame:
+def mixed(docs: DataFrame, labels: DataFrame, label: str, weights: Mapping, least: float = 1.0) -> DataFrame:
     """``docs`` with each row as often as its rate says.
 
     With a lowest rate of 1 no document is lost: a domain that falls short is repeated.
     """
-    found = rates(docs, labels, label, share, least)
+    found = rates(docs, labels, label, weights, least)
     often = found.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
     rows = docs.join(often, "doc_id", "left").withColumn("__copies", F.coalesce("__copies", F.lit(1)))
     return (rows.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
