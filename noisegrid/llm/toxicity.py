@@ -51,5 +51,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Data
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the rows whose text is scored ``threshold`` or more."""
-    toxic = toxicity(docs, labels, threshold).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity_model(docs, labels).below(docs, threshold)
