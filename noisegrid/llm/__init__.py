@@ -12,6 +12,9 @@ Each module holds one operator, a function from DataFrames to DataFrames:
     sharding            placement of records through fixed virtual slots
     nearest             exact top-k search by inner product
     page_text           main text of web pages
+    order_minhash       fingerprints that tell how little editing turns one text into another
+    filter_audit        what filters remove, for every order of applying them
+    spelling            spelling variants of words, grouped under the usual spelling
 
 ``jobs`` applies them to the stored tables.
 """

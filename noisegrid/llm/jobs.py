@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid.llm import bpe, byte_repeats, embedding_dedup, mixing, nearest, page_text, passage_repeats, sharding, simhash
+from noisegrid.llm import bpe, byte_repeats, embedding_dedup, filter_audit, mixing, nearest, page_text, passage_repeats, sharding, simhash
 from noisegrid.llm import toxicity as toxic
 from noisegrid.shipping import ship_package
 from noisegrid.storage import run_folder
@@ -81,3 +81,9 @@ def mixing_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each stored web page."""
     return page_text.main_text(table(spark, tables_dir, "pages"))
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per language, for every order of applying them."""
+    rows = filter_audit.text_failures(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return filter_audit.audit(rows, "ABCDE")
