@@ -53,6 +53,12 @@ def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
     return bool(fs.globStatus(hpath))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly inside a folder; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder to a new path of the same file system."""
     fs, src = _hadoop_path(spark, source)
