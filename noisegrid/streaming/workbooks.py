@@ -1,13 +1,10 @@
 """Workbooks ingested continuously as they land.
 
-The landing listing arrives as a stream (in ``modified_at`` order).  Each
-micro-batch appends its files to a landed log, a path counting once however
-often it arrives, and brings the tables up to date by running the batch
-ingest over everything landed so far into that batch's own folder.  The last
-batch therefore ends with exactly the outcome and tables of one batch ingest
-over all files: the greatest path wins wherever files overlap, whatever the
-arrival order.  The stream's checkpoint and the per-batch folders make a
-restart resume where it stopped.
+The landing listing arrives as a stream (in ``modified_at`` order). Each micro-batch parses only
+its own workbooks and loads them onto the latest version of the tables (``noisegrid.versions``).
+Where workbooks overlap, the greatest path wins whatever the arrival order, so the tables end up
+as after one ingest of all files. Each version notes its micro-batch: one that is replayed after
+a restart is passed over.
 """
 
 from __future__ import annotations
@@ -15,32 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noisegrid import storage
-from noisegrid.plans.ingest import Ingest
-from noisegrid.sources.tables import SCHEMAS
+from noisegrid.operators.sheets import workbook_file_list
+from noisegrid.plans.monthly import load_workbooks, refresh_all_hours
+from noisegrid.sources.tables import SCHEMAS, Tables
+from noisegrid.versions import Store
 
 
 def stream_workbook_ingest(spark: SparkSession, arrivals: str, tables_dir: str, cells: DataFrame,
                            checkpoint: str, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Ingest arriving workbook listings; returns the per-file outcomes after
-    the last arrival."""
-    log = f"{folder}/landed"
+    """Load workbooks as their listings arrive, a path only once however often it does.
+
+    The tables are kept in the store in ``folder``. Returns the outcome of every workbook so far.
+    """
+    store, coords = Store(spark, folder, tables_dir), Tables(spark, tables_dir).station_coords
+    if "hours_refreshed" not in store.notes():
+        refresh_all_hours(store)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        landed = (spark.read.parquet(log).where(F.col("batch_id") <= batch_id)
-                  .groupBy("path").agg(F.min_by(F.struct("file_name", "modified_at", "size_bytes"),
-                                                F.col("batch_id")).alias("f"))
-                  .select("path", "f.*"))
-        Ingest(spark, tables_dir, folder=f"{folder}/batch-{batch_id:06d}", files=landed, cells=cells).run()
-        storage.write_text(spark, f"{folder}/_latest", f"{batch_id}\n")
+        if store.notes().get("batch", -1) >= batch_id:
+            return
+        known = store.read("workbook_loads").select(F.col("file").alias("path"))
+        new = workbook_file_list(batch).dropDuplicates(["path"]).join(known, "path", "left_anti")
+        if not new.isEmpty():
+            load_workbooks(store, new, cells, coords, batch=batch_id)
 
     stream = (spark.readStream.schema(SCHEMAS["workbook_files"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(arrivals))
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    last = int(storage.read_text(spark, f"{folder}/_latest").strip())
-    landed = spark.read.parquet(log).groupBy("path").agg(
-        F.min_by(F.struct("file_name", "modified_at", "size_bytes"), F.col("batch_id")).alias("f")).select("path", "f.*")
-    return Ingest(spark, tables_dir, folder=f"{folder}/batch-{last:06d}", files=landed, cells=cells).status()
+    stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch) \
+        .trigger(availableNow=True).start().awaitTermination()
+    return store.read("workbook_loads").select("file", "status", "hour_rows", "day_night_rows")
