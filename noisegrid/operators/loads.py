@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from noisegrid.functions import timeslots as TS
 from noisegrid.operators.joins import dimension
-from noisegrid.operators.sheets import ParsedSheets
+from noisegrid.operators.sheets import SEOUL, Network, ParsedSheets
 
 HOUR_KEY = ["station_name", "date", "hour"]
 DAY_KEY = ["station_name", "d_kst"]
@@ -74,13 +74,18 @@ def cross_file_conflicts(hours: DataFrame) -> DataFrame:
                     F.col("w.db_level").alias("winning_level"), "n_levels"))
 
 
-def reading_batch(hours: DataFrame, offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
-    """Winning hour slots as UTC-stamped readings, one per station and time."""
-    w = winning_hours(hours)
-    ts = TS.slot_to_utc("date", "hour", offset_hours)
-    return w.select("station_name", ts.alias("ts_utc"), "file", "db_level",
-                    TS.part_of_day_for_slot("hour").alias("part_of_day"),
-                    TS.source_month(ts).alias("src_month"))
+def reading_batch(hours: DataFrame, network: Network = SEOUL) -> DataFrame:
+    """Winning hour slots as UTC-stamped readings, one per station and time;
+    levels at times that the network's clocks skip are left out."""
+    ts = TS.slot_to_utc("date", "hour", network.zone)
+    return winning_hours(hours).withColumn("ts_utc", ts).where("ts_utc is not null").select(
+        "station_name", "ts_utc", "file", "db_level", TS.part_of_day_for_slot("hour", network.day_slots).alias("part_of_day"),
+        TS.source_month("ts_utc").alias("src_month"))
+
+
+def skipped_hours(hours: DataFrame, network: Network) -> DataFrame:
+    """Winning hour slots at times that the network's clocks skip."""
+    return winning_hours(hours).where(TS.slot_to_utc("date", "hour", network.zone).isNull())
 
 
 def day_night_batch(dn: DataFrame) -> DataFrame:
@@ -113,8 +118,9 @@ def resolve(df: DataFrame, stations: DataFrame) -> DataFrame:
 class Loads:
     """Parsed sheets of one landing, with per-file outcomes and loaded rows."""
 
-    def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw"):
-        self.parsed = ParsedSheets(cells, files, landing_dir, reuse=True)
+    def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw",
+                 network: Network = SEOUL):
+        self.parsed = ParsedSheets(cells, files, landing_dir, True, network)
         p = self.parsed
         self.duplicates = in_file_duplicate_keys(p.hours, p.day_night)
         self.status = file_status(p.kept_files, p.hours, p.day_night, self.duplicates)

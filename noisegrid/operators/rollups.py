@@ -34,13 +34,13 @@ def _leq_of_parts(n: str = "n", e: str = "e"):
     return L.level_of_energy(F.col(e) / F.col(n))
 
 
-def hourly_laeq(readings: DataFrame, offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+def hourly_laeq(readings: DataFrame, zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Sample count and equivalent level per station and local clock hour.
 
     ``laeq`` is rounded half away from zero to 2 places, as stored.
     """
     bucketed = readings.where(F.col("db_level").isNotNull()).select(
-        "station_id", TS.local_hour_start("ts_utc", offset_hours).alias("ts_hour_kst"), "db_level")
+        "station_id", TS.local_hour_start("ts_utc", zone).alias("ts_hour_kst"), "db_level")
     return (_energy_parts(bucketed, ["station_id", "ts_hour_kst"])
             .select("station_id", "ts_hour_kst",
                     F.col("n").cast("int").alias("n_samples"),
@@ -70,36 +70,36 @@ def monthly_leq(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def monthly_leq_local(readings: DataFrame, stations: DataFrame,
-                      offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                      zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Unrounded energy mean per station name and local calendar month."""
-    out = _named_leq(readings, stations, TS.local_month("ts_utc", offset_hours), "month", "leq_month")
+    out = _named_leq(readings, stations, TS.local_month("ts_utc", zone), "month", "leq_month")
     return out.orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("month"))
 
 
 def hour_of_day_leq(readings: DataFrame, stations: DataFrame,
-                    offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                    zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Unrounded energy mean per station name and true local hour of day."""
-    out = _named_leq(readings, stations, TS.local_hour("ts_utc", offset_hours),
+    out = _named_leq(readings, stations, TS.local_hour("ts_utc", zone),
                      "hour_local", "leq_by_hour")
     return out.orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("hour_local"))
 
 
 def part_of_day_leq(readings: DataFrame, stations: DataFrame,
-                    offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                    zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Energy mean day (local 06:00-20:59) and night level per station name,
     with the part taken from ``ts_utc`` rather than the stored label."""
-    part = TS.part_of_day_for_hour(TS.local_hour("ts_utc", offset_hours))
+    part = TS.part_of_day_for_hour(TS.local_hour("ts_utc", zone))
     return _named_leq(readings, stations, part, "part", "leq", with_count=True)
 
 
 def day_night_from_readings(readings: DataFrame,
-                            offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                            zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Day and night equivalent levels per station and local date, from readings."""
-    hour = TS.local_hour("ts_utc", offset_hours)
+    hour = TS.local_hour("ts_utc", zone)
     is_day = hour.between(*TS.DAY_HOURS)
     e = L.energy("db_level")
     parts = (readings.where(F.col("db_level").isNotNull())
-             .select("station_id", TS.local_date("ts_utc", offset_hours).alias("d_kst"),
+             .select("station_id", TS.local_date("ts_utc", zone).alias("d_kst"),
                      is_day.alias("is_day"), e.alias("e"))
              .groupBy("station_id", "d_kst")
              .agg(F.sum(F.when(F.col("is_day"), F.col("e"))).alias("e_day"),
@@ -117,15 +117,15 @@ def day_night_from_readings(readings: DataFrame,
 
 
 def station_day_coverage(readings: DataFrame,
-                         offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                         zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Readings, distinct local hours and first/last instant per station and local date.
 
     Distinct hours are counted from a 24-bit mask (``bit_or``), which is exact
     and mergeable, instead of a distinct aggregate that would shuffle raw rows.
     """
-    hour = TS.local_hour("ts_utc", offset_hours)
+    hour = TS.local_hour("ts_utc", zone)
     return (readings
-            .select("station_id", TS.local_date("ts_utc", offset_hours).alias("d_kst"), "ts_utc",
+            .select("station_id", TS.local_date("ts_utc", zone).alias("d_kst"), "ts_utc",
                     F.pow(F.lit(2.0), hour).cast("int").alias("hour_bit"))
             .groupBy("station_id", "d_kst")
             .agg(F.count(F.lit(1)).alias("n_readings"),
@@ -152,10 +152,10 @@ def level_percentiles_approx(readings: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def approx_active_hours(readings: DataFrame, rsd: float = 0.01,
-                        offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+                        zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Estimated count of distinct local clock hours with readings per station
     and UTC month (HyperLogLog++, relative standard deviation ``rsd``)."""
-    hour_key = TS.floor_div(TS.local_micros("ts_utc", offset_hours), TS.MICROS_PER_HOUR)
+    hour_key = TS.floor_div(TS.local_micros("ts_utc", zone), TS.MICROS_PER_HOUR)
     return (readings.select("station_id", "src_month", hour_key.alias("hour_key"))
             .groupBy("station_id", "src_month")
             .agg(F.approx_count_distinct("hour_key", rsd).cast("long").alias("active_hours")))

@@ -21,20 +21,21 @@ parsed in one job, and no group is larger than one sheet row or header.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noisegrid.functions import levels as L
+from noisegrid.functions import timeslots as TS
 from noisegrid.operators.joins import dimension
 
-HEADER_MARKER = "측정일"
 HEADER_SEARCH_ROWS = 30
-DATE_COLUMN_MARKERS = ("측정", "시간")
 # Day and night column headers, in order of priority.
 DAY_HEADERS = ["낮", "day", "Day", "DAY"]
 NIGHT_HEADERS = ["밤", "night", "Night", "NIGHT"]
-# Sheet-name suffix meaning "hourly", removed from station names.
-SHEET_SUFFIX = "(시간별)"
 # "YYYY년 M월" (year, month) as written in sheet titles.
 PERIOD_PATTERN = r"(?U)([0-9]{4})\s*년\s*([0-9]{1,2})\s*월"
 # Accepted date cells: YYYY-MM-DD, YYYY-MM-DD 00:00:00, YYYY.MM.DD, YYYY/MM/DD.
@@ -43,6 +44,20 @@ DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?|[0-9]{4}\.[0-9]{2}\.[0
 SHEET = ["file", "sheet"]
 
 
+@dataclass(frozen=True)
+class Network:
+    """How a network writes its workbooks, and which clock its hour slots follow."""
+
+    header_marker: str = "측정일"  # marks the header row
+    date_markers: tuple[str, ...] = ("측정", "시간")  # any of them marks the date column
+    suffix: str = "(시간별)"  # "hourly", removed from sheet names
+    day_slots: tuple[int, int] = TS.DAY_SLOTS
+    zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS
+
+
+SEOUL = Network()
+
+
 def workbook_file_list(files: DataFrame, landing_dir: str = "raw") -> DataFrame:
     """Workbooks an ingest reads: directly inside ``landing_dir`` (no subfolder),
     ending in ``.xlsx`` (case matters) and not an office lock file (``~$``)."""
@@ -58,11 +73,11 @@ def cells_of(cells: DataFrame, kept_files: DataFrame) -> DataFrame:
     return cells.join(dimension(paths), "file", "left_semi")
 
 
-def station_name(sheet) -> F.Column:
-    """Sheet name to station name: every ASCII ``(시간별)`` removed, then white
+def station_name(sheet, suffix: str = SEOUL.suffix) -> F.Column:
+    """Sheet name to station name: every ``suffix`` removed, then white
     space (Unicode spaces included) stripped from both ends."""
     col = F.col(sheet) if isinstance(sheet, str) else sheet
-    return L.strip_edges(F.replace(col, F.lit(SHEET_SUFFIX), F.lit("")))
+    return L.strip_edges(F.replace(col, F.lit(suffix), F.lit("")))
 
 
 def clean_station_names(cells: DataFrame) -> DataFrame:
@@ -91,18 +106,18 @@ def sheet_period(cells: DataFrame) -> DataFrame:
             .select(*SHEET, F.col("p.year").alias("year"), F.col("p.month").alias("month")))
 
 
-def sheet_layout(cells: DataFrame) -> DataFrame:
+def sheet_layout(cells: DataFrame, network: Network = SEOUL) -> DataFrame:
     """Header row, date column, hour columns and day/night columns of each sheet.
 
     Besides the published columns it carries ``hour_of_col``, a map from
     column index to hour slot, used to place level cells without another join.
     """
     v = F.col("value")
-    header_rows = (cells.where((F.col("row_idx") < HEADER_SEARCH_ROWS) & v.contains(HEADER_MARKER))
+    header_rows = (cells.where((F.col("row_idx") < HEADER_SEARCH_ROWS) & v.contains(network.header_marker))
                    .groupBy(*SHEET).agg(F.min("row_idx").alias("header_row")))
     header_cells = cells.where(F.col("row_idx") < HEADER_SEARCH_ROWS).join(header_rows, SHEET).where(F.col("row_idx") == F.col("header_row"))
 
-    is_date_label = v.contains(DATE_COLUMN_MARKERS[0]) | v.contains(DATE_COLUMN_MARKERS[1])
+    is_date_label = reduce(or_, (v.contains(marker) for marker in network.date_markers))
     date_cols = (header_cells.groupBy(*SHEET, "header_row")
                  .agg(F.coalesce(F.min(F.when(is_date_label, F.col("col_idx"))), F.lit(0)).alias("date_col")))
 
@@ -167,16 +182,16 @@ def level_cells(cells: DataFrame, layout: DataFrame) -> DataFrame:
             .withColumn("level", L.parse_level(F.col("value"), L.ROLLUP_LEVEL)))
 
 
-def long_hours(levels: DataFrame) -> DataFrame:
+def long_hours(levels: DataFrame, network: Network = SEOUL) -> DataFrame:
     """One level per station, date and hour slot, from the hour columns.
     Repeats are kept."""
     return (levels.where((F.col("role") == "hour") & F.col("level").isNotNull())
-            .select("file", station_name("sheet").alias("station_name"), "date", "hour",
+            .select("file", station_name("sheet", network.suffix).alias("station_name"), "date", "hour",
                     F.col("level").try_cast(L.READING_LEVEL).alias("db_level"), "sheet")
             .where(F.col("db_level").isNotNull()))
 
 
-def day_night(levels: DataFrame) -> DataFrame:
+def day_night(levels: DataFrame, network: Network = SEOUL) -> DataFrame:
     """Published day and night levels per data row, for sheets with both columns;
     a row missing or failing either value gives nothing.  Repeats are kept."""
     dn = levels.where(F.col("role").isin("day", "night")
@@ -185,7 +200,7 @@ def day_night(levels: DataFrame) -> DataFrame:
                .agg(F.max(F.when(F.col("role") == "day", F.col("level"))).alias("laeq_day"),
                     F.max(F.when(F.col("role") == "night", F.col("level"))).alias("laeq_night")))
     return (per_row.where(F.col("laeq_day").isNotNull() & F.col("laeq_night").isNotNull())
-            .select("file", station_name("sheet").alias("station_name"), F.col("date").alias("d_kst"),
+            .select("file", station_name("sheet", network.suffix).alias("station_name"), F.col("date").alias("d_kst"),
                     "laeq_day", "laeq_night", "sheet"))
 
 
@@ -218,16 +233,16 @@ class ParsedSheets:
     """
 
     def __init__(self, cells: DataFrame, files: DataFrame, landing_dir: str = "raw",
-                 reuse: bool = False):
+                 reuse: bool = False, network: Network = SEOUL):
         from noisegrid.storage import workspace
         workspace(cells.sparkSession)
         self.kept_files = workbook_file_list(files, landing_dir)
         self.cells = cells_of(cells, self.kept_files)
-        self.layout = sheet_layout(self.cells).checkpoint()
+        self.layout = sheet_layout(self.cells, network).checkpoint()
         levels = level_cells(self.cells, self.layout)
         self.levels = levels.checkpoint() if reuse else levels
-        self.hours = long_hours(self.levels)
-        self.day_night = day_night(self.levels)
+        self.hours = long_hours(self.levels, network)
+        self.day_night = day_night(self.levels, network)
 
     def counts(self) -> DataFrame:
         return ingest_counts(sheet_list(self.cells), self.hours, self.day_night)

@@ -115,9 +115,13 @@ class Ingest:
         if not storage.is_complete(self.spark, path):
             quarantine = self.loads.duplicates
             storage.write_parquet(quarantine, self.out("rejected_keys"))
-            storage.write_parquet(self.loads.status, path)
+            storage.write_parquet(self.outcomes(), path)
         return self.spark.read.parquet(path)
 
+    def outcomes(self) -> DataFrame:
+        """What becomes of each workbook, with its parsed row counts."""
+        return self.loads.status
+
     def loaded_hours(self) -> DataFrame:
         return LD.loaded_rows(self.loads.parsed.hours, self.status())
 
@@ -183,12 +187,28 @@ class FolderIngest(Ingest):
         name = F.concat(F.lit("raw/"), "file_name")
         super().__init__(spark, tables_dir, now, folder, "raw", WB.workbook_files(spark, landing).withColumn("path", name))
 
-    def cells(self) -> DataFrame:
-        """Cells read from the files, which are decoded once."""
+    def decoded(self) -> DataFrame:
+        """What was read from the files, each of which is decoded once."""
         name = F.concat(F.lit("raw/"), F.element_at(F.split("file", "/"), -1))
         return storage.materialize(WB.workbook_cells(self.spark, self.landing).withColumn("file", name),
                                    self.out("decoded_cells"), reuse=True)
 
+    def cells(self) -> DataFrame:
+        return self.decoded().where("sheet is not null")
+
+    def outcomes(self) -> DataFrame:
+        """As for any ingest; files that can't be read are 'unreadable' and contribute nothing."""
+        damaged = self.decoded().where("sheet is null").select("file", F.lit("unreadable").alias("damaged"))
+        return (self.loads.status.join(damaged, "file", "left")
+                .withColumn("status", F.coalesce("damaged", "status")).drop("damaged"))
+
+    def report(self) -> DataFrame:
+        """Outcome of each workbook, with the span of dates and the sum of levels in its hour rows."""
+        read = self.loads.parsed.hours.groupBy("file").agg(
+            F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+            F.sum("db_level").cast("decimal(18,2)").alias("level_sum"))
+        return self.run().join(read, "file", "left")
+
 
 def ingest_workbooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed workbook; one row per kept workbook with its outcome."""

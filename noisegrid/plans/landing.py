@@ -68,6 +68,13 @@ def reading_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.reading_batch(landing(spark, tables_dir).hours)
 
 
+def network_readings(cells: DataFrame, files: DataFrame, network: SH.Network) -> DataFrame:
+    """Readings in the workbooks of any network; levels at times its clocks skip are written apart."""
+    hours = LD.Loads(cells, files, network=network).hours
+    storage.write_parquet(LD.skipped_hours(hours, network), storage.run_folder(cells.sparkSession, "skipped_hours"))
+    return LD.reading_batch(hours, network)
+
+
 def distinct_station_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing(spark, tables_dir).names().select("station_name")
 

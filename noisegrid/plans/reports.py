@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from noisegrid.operators import peaks as P
 from noisegrid.operators import rollups as R
 from noisegrid.operators import stations as S
+from noisegrid.operators import surface
 from noisegrid.sources.tables import Tables
 
 # The quarter selected by the range job, in UTC.
@@ -176,3 +177,9 @@ def hourly_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def night_exceedance_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nights louder than 60 dB, per station and month."""
     return R.night_exceedance(day_night_from_readings_job(spark, tables_dir), limit=60.0)
+
+
+def noise_surface_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated level across the whole map for each hour of day."""
+    t = Tables(spark, tables_dir)
+    return surface.noise_surface(t.stations, t.noise_level_h)

@@ -19,9 +19,9 @@ from noisegrid.streaming.common import latest, run_to_end
 KEY = ["station_id", "ts_hour_kst"]
 
 
-def hourly_updates(readings: DataFrame, offset_hours: int = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+def hourly_updates(readings: DataFrame, zone: TS.Zone = TS.LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     return (readings.where(F.col("db_level").isNotNull())
-            .select("station_id", TS.local_hour_start("ts_utc", offset_hours).alias("ts_hour_kst"),
+            .select("station_id", TS.local_hour_start("ts_utc", zone).alias("ts_hour_kst"),
                     L.energy("db_level").alias("e"))
             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("e")))
 
