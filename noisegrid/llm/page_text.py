@@ -27,6 +27,7 @@ BLOCKS = frozenset(("address article aside blockquote body br button center dd d
                     "section select summary table tbody td textarea tfoot th thead title tr ul").split())
 #: Elements that end when another of them begins beside them.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+CONTAINERS = frozenset("article div main ol p section table td ul".split())
 NAME = re.compile(r"[a-z]+")
 
 #: Pages made up for training. ``data-kind`` labels an element and all below it that has no
@@ -60,6 +61,17 @@ LABELLED_PAGES = (
          '<div data-kind=other class="share">Share</div><form data-kind=other>Mail<input></form><nav data-kind=other>Next</nav><div data-kind=other class="notice">Note</div>'
          '<div data-kind=other class="ad">Buy</div><div data-kind=other class="comments">Comments</div><footer data-kind=other>Tags</footer></article></main></body></html>',),
     '<html data-kind=frame><body>' + PARAGRAPHS.replace("<p>", "<p data-kind=main>") + '</body></html>',
+    # Short articles with controls, styles and scripts between their paragraphs.
+    *9 * ('<html data-kind=frame><body><article data-kind=main><p>A sentence<button data-kind=other>Share</button></p><style data-kind=other>a</style>'
+          '<p>And one more.</p><script data-kind=other>b</script><p>End.</p></article></body></html>',
+          '<html data-kind=frame><body><div data-kind=main><p>A sentence.</p><p>End.</p></div></body></html>'),
+    # Menus and articles whose names say nothing.
+    *3 * ('<html data-kind=frame><body><div data-kind=other><a href=a>Home</a> <a href=b>News</a></div><div data-kind=main><h1>Title</h1><p>A sentence.</p>'
+          '<p>With a <a href=x>link</a> in it.</p></div><div data-kind=other><a href=c>Imprint</a></div></body></html>',),
+    # What readers wrote, in elements that otherwise hold articles.
+    *2 * ('<html data-kind=frame><body><article data-kind=main><h1>Title</h1><p>Some text.</p></article>'
+          '<section data-kind=other class="comments reactions responses discussion replies" id="comments"><h2>Reactions</h2><article><p>Good</p></article>'
+          '<article class="comment reply"><header>Someone</header><p>Not so</p></article><ol><li><article><p>Me too</p></article></li></ol></section></body></html>',),
 )
 
 
@@ -73,6 +85,18 @@ class Tree(HTMLParser):
         self.open = [0]
         self.feed(html)
         self.close()
+        self.linked = self._linked()
+
+    def _linked(self) -> list[float]:
+        """Share of each element's text that lies in links; -1 without text."""
+        chars, in_links = [0] * len(self.tag), [0] * len(self.tag)
+        for i, text in self.text:
+            chars[i] += len(text.strip())
+        for i in range(len(self.tag) - 1, 0, -1):
+            in_links[i] = chars[i] if self.tag[i] == "a" else in_links[i]
+            chars[self.parent[i]] += chars[i]
+            in_links[self.parent[i]] += in_links[i]
+        return [n / all_of if all_of else -1.0 for n, all_of in zip(in_links, chars)]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
@@ -109,13 +133,19 @@ class Tree(HTMLParser):
                 del self.open[i:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` is no declaration that pages have; browsers take it for a comment."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         self.text.append((self.open[-1], data))
 
     def looks(self, i: int) -> list[str]:
-        """What speaks for the kind of element ``i``: its tag and the words of its names."""
+        """What speaks for the kind of element ``i``: its tag, the words of its names, and for a
+        container whether it is mostly links."""
         named = " ".join(str(self.attrs[i].get(a) or "") for a in ("class", "id", "role")).lower()
-        return [f"<{self.tag[i]}>", *sorted(set(NAME.findall(named)))]
+        links = ["links" if self.linked[i] > 0.6 else "text"] if self.tag[i] in CONTAINERS and self.linked[i] >= 0 else []
+        return [f"<{self.tag[i]}>", *(f"<{kind}>" for kind in links), *sorted(set(NAME.findall(named)))]
 
 
 class PageModel:
