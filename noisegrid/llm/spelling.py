@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from noisegrid.llm.common import saved
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = 8
 ROWS_AT_ONCE = 1 << 16
@@ -34,8 +34,8 @@ def word_counts(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
 
     Words are unbroken runs of Latin letters with A-Z lower-cased. Null and empty texts have none.
     """
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
-    return (found.where(F.char_length("word") >= letters).select(F.translate("word", UPPER, LOWER).alias("word"))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{letters},}}"), F.lit(0))).alias("word"))
+    return (found.select(F.translate("word", UPPER, LOWER).alias("word"))
             .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= times))
 
 
@@ -82,7 +82,8 @@ def near_words(words: DataFrame) -> DataFrame:
         own, found, held = [], [], 0
         for batch in batches:
             for reduced, word in zip(batch["reduced"].to_pylist(), batch["word"].to_pylist()):
-                found.append(neighbourhood(symbols(word)).view(np.int64))
+                all_near = neighbourhood(symbols(word)).view(np.int64)
+                found.append(all_near[all_near >= reduced])  # the others find this word themselves
                 own.append(np.full(len(found[-1]), reduced))
                 held += len(found[-1])
                 if held > ROWS_AT_ONCE:
@@ -96,8 +97,10 @@ def near_words(words: DataFrame) -> DataFrame:
     existing = classes.select(F.col("reduced").alias("other"))
     close = classes.mapInArrow(around, "reduced long, other long").join(existing, "other")
     others = coded.select(F.col("word").alias("near"), F.col("reduced").alias("other"))
-    return (coded.join(close, "reduced").join(others, "other")
-            .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
+    once = (F.col("reduced") < F.col("other")) | (F.col("word") < F.col("near"))
+    pairs = saved(coded.join(close, "reduced").join(others, "other")
+                  .where(once & (F.levenshtein("word", "near", 1) == 1)).select("word", "near"))
+    return pairs.union(pairs.select("near", "word"))
 
 
 def variants(words: DataFrame, times_more: int = 2) -> DataFrame:
