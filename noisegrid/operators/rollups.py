@@ -188,3 +188,36 @@ def night_exceedance(nights: DataFrame, limit: float = 60.0) -> DataFrame:
             .agg(F.count("*").cast("int").alias("n_nights"), F.count_if(over).cast("int").alias("n_over"),
                  F.array_sort(F.collect_list(F.when(over, F.col("d_kst")))).alias("days_over"),
                  F.max("laeq_night").alias("max_night")))
+
+
+def monthly_bulletin(readings: DataFrame, stations: DataFrame, limit: float = 60.0) -> DataFrame:
+    """Completeness, levels, loudest hour and loud nights per station and local month, with the
+    change against the same month of the year before.
+
+    Readings are scanned once and summed up by hour; hours add up to days and days to months,
+    so each step shuffles far fewer rows than the one before.
+    """
+    level = lambda e, n: F.when(F.col(n) > 0, _leq_of_parts(n, e))
+    rounded = lambda e, n: L.round_level(level(e, n), 2, L.ROLLUP_LEVEL)
+    hours = (readings.groupBy("station_id", TS.local_hour_start("ts_utc").alias("hour"))
+             .agg(F.count("db_level").alias("n"), F.sum(L.energy("db_level")).alias("e")))
+    by_day = F.hour("hour").between(*TS.DAY_HOURS)
+    loudest = F.when(F.col("n") > 0, F.struct((-rounded("e", "n")).alias("below"), "hour"))
+    parts = ["n", "e", "n_day", "e_day", "n_night", "e_night"]
+    days = (hours.groupBy("station_id", F.to_date("hour").alias("date"))
+            .agg(F.count("*").alias("n_hours"), F.min(loudest).alias("loudest"), F.sum("n").alias("n"), F.sum("e").alias("e"),
+                 *(F.sum(F.when(part, F.col(c)).otherwise(0)).alias(f"{c}_{name}")
+                   for name, part in (("day", by_day), ("night", ~by_day)) for c in ("n", "e"))))
+    over = rounded("e_night", "n_night") > F.lit(limit).cast("decimal(6,2)")
+    months = (days.groupBy("station_id", F.trunc("date", "month").alias("month"))
+              .agg(F.sum("n_hours").cast("int").alias("n_hours"), F.min("loudest").alias("loudest"),
+                   F.count_if(over).cast("int").alias("nights_over"), *(F.sum(c).alias(c) for c in parts))
+              .withColumn("leq", level("e", "n")))
+    before = months.select("station_id", F.add_months("month", 12).alias("month"), F.col("leq").alias("leq_before"))
+    return (months.join(before, ["station_id", "month"], "left")
+            .join(dimension(stations.select("station_id", "name")), "station_id")
+            .select("station_id", "name", "month", "n_hours",
+                    (F.dayofmonth(F.last_day("month")) * 24 - F.col("n_hours")).cast("int").alias("missing_hours"),
+                    "leq", level("e_day", "n_day").alias("leq_day"), level("e_night", "n_night").alias("leq_night"),
+                    F.col("loudest.hour").alias("loudest_hour"), (-F.col("loudest.below")).cast(L.ROLLUP_LEVEL).alias("loudest_laeq"),
+                    "nights_over", (F.col("leq") - F.col("leq_before")).alias("change")))

@@ -183,3 +183,9 @@ def noise_surface_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated level across the whole map for each hour of day."""
     t = Tables(spark, tables_dir)
     return surface.noise_surface(t.stations, t.noise_level_h)
+
+
+def monthly_bulletin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly noise bulletin of every station."""
+    t = Tables(spark, tables_dir)
+    return R.monthly_bulletin(t.noise_reading, t.stations)

@@ -44,6 +44,7 @@ JOBS = {
     "stale_hourly_rows": maintenance.stale_hourly_rows_job,
     "constraint_violations": maintenance.constraint_violations_job,
     "day_night_discrepancy": reports.day_night_discrepancy_job,
+    "monthly_bulletin": reports.monthly_bulletin_job,
 }
 
 # Levels rounded to 2 places may differ by 0.01 where the exact mean sits on a
@@ -93,3 +94,10 @@ def test_query_matches_sql(spark, name, scale):
     assert len(got) == len(want)
     bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(x, y) for x, y in zip(g, w))]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("name", ["monthly_leq", "hour_of_day_leq", "station_summary", "peak_report"])
+def test_report_order(spark, small_dir, name):
+    texts = lambda row: [v for v in map(_norm, row) if isinstance(v, (str, int, dt.date)) or v is None]
+    want = _duck(small_dir, (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
+    assert [texts(r) for r in JOBS[name](spark, small_dir).collect()] == [texts(r) for r in want]
