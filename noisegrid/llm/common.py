@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noisegrid.storage import materialize, run_folder
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and go on from the written rows.
@@ -23,11 +25,26 @@ def saved(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(
             df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="llm-"))
     out = df.checkpoint()
-    gc.collect()
-    context._jvm.System.gc()
+    _drop_shuffles(df)
+    return out
+
+
+def saved_as_files(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, but Spark forgets how the rows were dealt out.
+
+    A join on these rows then shuffles both of its sides, which lets Spark split a key that
+    holds a large share of the other side's rows over several tasks.
+    """
+    out = materialize(df, run_folder(df.sparkSession, "rows"))
+    _drop_shuffles(df)
     return out
 
 
+def _drop_shuffles(df: DataFrame) -> None:
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def in_blocks(df: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Split each group into blocks and give every pair of blocks a task of its own.
 

@@ -26,12 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noisegrid.llm.common import saved
+from noisegrid.llm.common import saved, saved_as_files
 from noisegrid.llm.suffixes import suffix_array
 
 PIECE = 1 << 19  # windows looked at together; their place takes 20 bits beside the hash
 GROUP_ROWS = 512
-SYMBOLS_AT_ONCE = 1 << 21
+SYMBOLS_AT_ONCE = 1 << 19  # suffixes are sorted fastest where they fit a core's cache
 STEPS = (16, 4, 1)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -84,11 +84,10 @@ def _sums(body: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """Well-mixed hashes of the byte ranges [starts, ends); equal bytes have equal hashes."""
     down = _powers(1 << max(20, (len(sums) - 1).bit_length()))[2]
-    x = sums[ends]
-    x -= sums[starts]
+    x = sums[ends] - sums[starts]
     x *= down[starts]
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
@@ -121,7 +120,8 @@ def stretches(text: bytes, w: Windows) -> Iterator[tuple]:
             piece, own = data[at:stop], np.arange(stop - at)
             upto = own + 1
         sums = _sums(piece)
-        grams = _hashes(sums, own[:len(own) - w.anchor + 1], upto[w.anchor - 1:])
+        n = len(own) - w.anchor + 1
+        grams = _hashes(sums, own[:n], upto[w.anchor - 1:]) if w.words else _hashes(sums, slice(n), slice(w.anchor, None))
         grams &= ~np.uint64(0xFFFFF)
         packed = grams | np.arange(len(grams), dtype=np.uint64)
         least = _sliding_min(packed, w.reach)
@@ -311,7 +311,7 @@ def _compared_kinds(places: DataFrame, keep_first: bool) -> tuple[DataFrame, Dat
     """Stretches that repeat as a whole, and what is left to compare: of each kind of stretch
     the first, where its key has several kinds (``kinds``)."""
     place = F.struct("doc", "text_hash", "start")
-    kinds = saved(places.groupBy("key", "same").agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    kinds = saved_as_files(places.groupBy("key", "same").agg(F.min(place).alias("first"), F.max(place).alias("last")))
     again = places.join(kinds.where("first <> last").select("key", "same", "first"), ["key", "same"])
     again = saved((again.where(place != F.col("first")) if keep_first else again)
                   .select("doc", "text_hash", "start", "run"))
@@ -329,7 +329,7 @@ def repeated_windows(docs: DataFrame, w: Windows, keep_first: bool) -> DataFrame
     Returns one row per text that has any: ``doc``, ``text_hash`` and ``runs``, an array of
     (start, run): that many windows from that token on.
     """
-    repeated = _anchor_keys(docs, w).groupBy("key").count().where("count > 1").select("key")
+    repeated = saved_as_files(_anchor_keys(docs, w).groupBy("key").count().where("count > 1").select("key"))
     places = saved(_places(docs, w).join(repeated, "key", "left_semi"))
     again, firsts = _compared_kinds(places, keep_first)
     wanted = firsts.groupBy("doc", "text_hash").agg(F.collect_set("start").alias("starts"))

@@ -16,7 +16,7 @@ def _ranks(*keys: np.ndarray) -> np.ndarray:
         used = np.zeros(int(packed.max()) + 1, bool)
         used[packed] = True
         return np.cumsum(used)[packed]
-    order = np.argsort(packed, kind="stable")
+    order = np.argsort(packed)
     new = np.concatenate([[1], packed[order][1:] != packed[order][:-1]])
     out = np.empty(len(packed), np.int64)
     out[order] = np.cumsum(new)
@@ -40,9 +40,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     names = _ranks(s[sample], s[sample + 1], s[sample + 2])
     if names.max() < len(names):
         order = suffix_array(names)
-    else:
-        order = np.argsort(names, kind="stable")
-    rank = np.zeros(n + 3, np.int64)
+    else:  # the names are the order already
+        order = np.empty(len(names), np.int64)
+        order[names - 1] = np.arange(len(names))
+    rank = np.zeros(n + 3, np.int32 if n < 1 << 30 else np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     sampled = sample[order]
     zero = sampled[sampled % 3 == 1] - 1  # by the rank of what follows, then by their own symbol
