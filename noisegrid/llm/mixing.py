@@ -105,11 +105,17 @@ def rates(docs: DataFrame, labels: DataFrame, label: str, weights: Mapping, leas
     Returns one row per document: ``doc_id``, ``n_tokens``, ``shares`` (probability of each domain,
     in the order of ``weights``), ``rate``, ``copies``, a whole number that is the rate on average,
     and ``gap``, by how much the shares of all documents together miss their targets at most (the same in every row).
-    A gap that is left because no rates can close it is also given as a warning.
+    A gap that is left because no rates can close it is also given as a warning. Without any
+    domain in ``weights`` each document keeps a rate of 1, or ``least`` if that is more.
     """
     domains, parts = list(weights), np.array(list(weights.values()), float)
     recorded = F.col(label) if label in docs.columns else F.lit(None).cast(labels.schema[label].dataType)
     marked = docs.select("doc_id", "text", recorded.alias("domain"))
+    if not domains:
+        rate = max(1.0, least)
+        return DomainModel((), 0).shares(marked, "domain").select(
+            "doc_id", F.col("n_words").alias("n_tokens"), F.array().cast("array<double>").alias("shares"),
+            F.lit(rate).alias("rate"), F.lit(round(rate)).alias("copies"), F.lit(0.0).alias("gap"))
     if label in docs.columns and marked.where("domain is null").isEmpty():
         model = DomainModel((WordModel(0.0, {}),) * (len(domains) - 1), 0)  # nothing to estimate
     else:
@@ -138,7 +144,6 @@ def mixed(docs: DataFrame, labels: DataFrame, label: str, weights: Mapping, leas
     With a lowest rate of 1 no document is lost: a domain that falls short is repeated.
     """
     found = rates(docs, labels, label, weights, least)
-    often = found.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    rows = docs.join(often, "doc_id", "left").withColumn("__copies", F.coalesce("__copies", F.lit(1)))
-    return (rows.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-            .select(docs.columns))
+    often = found.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(often, "doc_id", "left")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1))))).select("row.*")
