@@ -55,6 +55,13 @@ def test_a_network_sets_skipped_hours_aside(spark):
     assert [r.hour for r in LD.skipped_hours(hours, berlin).collect()] == [3]
 
 
+def test_zone_rules_are_applied_once_per_slot(spark):
+    rows = [("f", f"station {s}", dt.date(2025, 7, 1), h, 50.0) for s in range(20) for h in (1, 2)]
+    hours = spark.createDataFrame(rows, "file string, station_name string, date date, hour int, db_level double")
+    batch = LD.reading_batch(hours, Network(zone="Europe/Berlin"))
+    assert batch.count() == 40 and "convert_timezone" not in batch._jdf.queryExecution().toString()
+
+
 def test_suspects_equal_plain_medians(spark):
     r = random.Random(3)
     rows = [(i, s, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i * 7), round(r.gauss(60, s) if r.random() < .97 else r.uniform(0, 130), 2))
