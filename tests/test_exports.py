@@ -105,3 +105,14 @@ def test_sheets_of_a_long_report_keep_its_order(spark, monkeypatch, tmp_path):
     book = exports.workbooks_of(report, stations, "long", ["at"], str(tmp_path / "rows")).first()
     cells = [(s, int(v)) for s, r, _, v in exports.xlsx.read_cells(bytes(book.content)) if r]
     assert book.n_sheets == 3 and cells == [(f"Sheet{i // 40 + 1}", i) for i in range(100)]
+
+
+def test_sheets_are_built_in_small_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(exports.xlsx, "MAX_DATA_ROWS", 40)
+    monkeypatch.setattr(exports, "ROWS_PER_PART", 7)
+    report = spark.range(100).selectExpr("'A' name", "99 - id at")
+    stations = spark.createDataFrame([("A",)], "name string")
+    book = exports.workbooks_of(report, stations, "long", ["at"], str(tmp_path / "rows")).first()
+    cells = [(s, r, v) for s, r, _, v in exports.xlsx.read_cells(bytes(book.content))]
+    expected = [(f"Sheet{s + 1}", 0, "at") for s in range(3)] + [(f"Sheet{i // 40 + 1}", i % 40 + 1, str(i)) for i in range(100)]
+    assert cells == sorted(expected, key=lambda c: c[:2]) and book.n_rows == 100
