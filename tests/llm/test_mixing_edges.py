@@ -1,6 +1,6 @@
 """Mixing of tables without any domain, or with columns named like those used inside."""
 
-from noisegrid.llm import mixing
+from noisegrid.llm import jobs, mixing
 
 
 def test_documents_without_any_domain_keep_their_rate(spark):
@@ -18,3 +18,13 @@ def test_own_columns_survive(spark):
     found = [tuple(r) for r in got.collect()]
     assert set(found) == {tuple(r) for r in docs.collect()}
     assert sum(r[2] == "x" for r in found) == 4 == sum(r[2] == "y" for r in found)
+
+
+def test_texts_decide_on_the_part_that_records_leave_open(spark, tmp_path):
+    # texts made up for the test: "x" and "y" have words of their own, and document 0 is filed under the wrong one
+    rows = [(i, "red green" if i % 2 else "one two", "xy"[i % 2]) for i in range(1, 60)] + [(0, "red green", "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.mixing_rates_job(spark, str(tmp_path)).collect()}
+    assert len(got) == 60 and got[1].gap <= mixing.NEAR
+    assert 0.9 < got[0].shares[0] < 0.95 < got[2].shares[0] < 1
+    assert all(abs(sum(r.shares) - 1) < 1e-9 for r in got.values())
