@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noisegrid import storage
-from noisegrid.operators import loads
+from noisegrid.operators import loads, merge, sheets
 from noisegrid.plans import maintenance, reports
 from noisegrid.plans.ingest import Ingest, Interrupted, ingest_folder, write_merged_readings
 from noisegrid.sinks import xlsx
@@ -117,3 +117,31 @@ def test_merge_moves_a_row_out_of_a_wrong_month_without_leaving_a_copy(spark, tm
     assert merged.count() == 4 and found == {
         2: (Decimal("60.00"), dt.date(2025, 2, 1)), 3: (Decimal("51.00"), dt.date(2025, 3, 1)),
         4: (Decimal("52.00"), None), 5: (Decimal("61.00"), dt.date(2025, 5, 1))}
+
+
+def _shuffles(df, capsys):
+    df.explain()
+    return sum("Exchange " in line and "Broadcast" not in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_merged_readings_are_shuffled_once(spark, capsys):
+    at = lambda day: dt.datetime(2025, 2, day, 12, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame(
+        [(1, 1, at(1), Decimal("50.00"), "day", dt.date(2025, 2, 1)), (2, 1, at(1), Decimal("51.00"), "day", dt.date(2025, 2, 1)),
+         (3, None, at(1), Decimal("52.00"), None, dt.date(2025, 2, 1)), (4, 2, at(2), Decimal("53.00"), "day", None)], SCHEMAS["noise_reading"])
+    batch = spark.createDataFrame([(1, at(1), Decimal("60.00"), None), (2, at(3), None, "day")],
+                                  "station_id long, ts_utc timestamp, db_level decimal(5,2), part_of_day string")
+    merged = merge.laid_out_readings(stored, batch, 5, slices=2, tasks=3)
+    assert _shuffles(merged, capsys) == 1
+    rows = lambda df: sorted(map(repr, df.select(*KEY_COLS).collect()))
+    assert rows(merged) == rows(merge.upsert_readings(stored, batch, 5))
+
+
+def test_parsed_cells_are_shuffled_once(spark, small_dir, capsys):
+    tables = Tables(spark, small_dir)
+    assert _shuffles(sheets.ParsedSheets(tables.sheet_cells, tables.workbook_files).levels, capsys) == 1
+
+
+def test_repeated_keys_are_looked_for_once(spark, small_dir, capsys):
+    tables = Tables(spark, small_dir)
+    assert _shuffles(loads.Loads(tables.sheet_cells, tables.workbook_files).duplicates, capsys) == 0
