@@ -145,3 +145,24 @@ def test_parsed_cells_are_shuffled_once(spark, small_dir, capsys):
 def test_repeated_keys_are_looked_for_once(spark, small_dir, capsys):
     tables = Tables(spark, small_dir)
     assert _shuffles(loads.Loads(tables.sheet_cells, tables.workbook_files).duplicates, capsys) == 0
+
+
+def test_slots_of_several_workbooks_are_compared_without_multiplying_rows(spark, capsys):
+    day = dt.date(2025, 2, 1)
+    hours = spark.createDataFrame(
+        [("raw/a", "x", day, 1, Decimal("50.00")), ("raw/b", "x", day, 1, Decimal("51.00")), ("raw/c", "x", day, 1, Decimal("50.00")),
+         ("raw/a", "x", day, 2, Decimal("52.00")), ("raw/a", "y", day, 1, Decimal("53.00"))],
+        "file string, station_name string, date date, hour int, db_level decimal(5,2)")
+    found = loads.cross_file_conflicts(hours)
+    assert [tuple(r) for r in found.collect()] == [("x", day, 1, 3, "raw/c", Decimal("50.00"), 2)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert {(r.station_name, r.hour, r.file, r.db_level) for r in loads.winning_hours(hours).collect()} == {
+        ("x", 1, "raw/c", Decimal("50.00")), ("x", 2, "raw/a", Decimal("52.00")), ("y", 1, "raw/a", Decimal("53.00"))}
+
+
+def test_each_result_reads_only_its_columns_of_the_parsed_levels(spark, small_dir, capsys):
+    tables = Tables(spark, small_dir)
+    loads.Loads(tables.sheet_cells, tables.workbook_files).parsed.hours.select("hour").explain()
+    scan = [line for line in capsys.readouterr().out.splitlines() if "FileScan parquet" in line]
+    assert len(scan) == 1 and "day_col" not in scan[0]
