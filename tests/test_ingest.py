@@ -166,3 +166,19 @@ def test_each_result_reads_only_its_columns_of_the_parsed_levels(spark, small_di
     loads.Loads(tables.sheet_cells, tables.workbook_files).parsed.hours.select("hour").explain()
     scan = [line for line in capsys.readouterr().out.splitlines() if "FileScan parquet" in line]
     assert len(scan) == 1 and "day_col" not in scan[0]
+
+
+def test_touched_hours_are_summed_up_before_they_are_joined(spark, capsys):
+    at = lambda minute: dt.datetime(2025, 2, 1, 12, minute, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame([(i, station, at(i), Decimal("50.00"), "day", None) for i in range(3) for station in (1, 2)], SCHEMAS["noise_reading"])
+    batch = stored.where("station_id = 1 and reading_id = 0")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        fresh = merge.refresh_touched(spark.createDataFrame([], SCHEMAS["noise_level_h"]), stored, batch, dt.datetime(2025, 3, 1))
+        assert [(r.station_id, r.n_samples, r.laeq) for r in fresh.collect()] == [(1, 3, Decimal("50.00"))]
+        fresh.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("LeftSemi") < plan.index("partial_sum")
